@@ -58,11 +58,11 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.schema(TABLES[name].schema).parquet(self.path(name))
-            return True
-        except AnalysisException:
-            return False
+        """Whether the table has been written (a file-system check, no listing job)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(path))
 
     def empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], TABLES[name].schema)
@@ -70,9 +70,10 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """The table with its declared schema and column order (empty if never written)."""
         spec = TABLES[name]
-        if not self.exists(name):
+        try:
+            df = self.spark.read.schema(spec.schema).parquet(self.path(name))
+        except AnalysisException:
             return self.empty(name)
-        df = self.spark.read.schema(spec.schema).parquet(self.path(name))
         return df.select(*[f.name for f in spec.schema.fields])
 
     def _prepared(self, name: str, df: DataFrame) -> DataFrame:

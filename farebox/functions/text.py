@@ -10,34 +10,42 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def double_text(c: Column) -> Column:
-    """Shortest round-trip decimal text of a double, never in exponent form.
+# Plain notation is used for decimal exponents from PLAIN_MIN_EXP to PLAIN_MAX_EXP;
+# outside them the text is d.ddde±XX (at least two exponent digits, no ".0" mantissa).
+PLAIN_MIN_EXP = -4
+PLAIN_MAX_EXP = 15
+# Wide enough to hold every shortest-form double in the plain range exactly:
+# at most 16 integer digits and at most 21 fraction digits.
+PLAIN_DECIMAL = "decimal(38,21)"
+
 
-    Spark prints doubles below 1e-3 or from 1e7 on as ``d.dddE±n``; this
-    rewrites those into plain notation (``5.0E-4`` -> ``0.0005``,
-    ``1.0E7`` -> ``10000000.0``) while keeping at least one digit after the
-    point.  Other values, NaN and the infinities keep Spark's text.
+def double_text(c: Column) -> Column:
+    """Shortest round-trip decimal text of a double, as SQL engines print it for hashing.
+
+    Plain notation when the decimal exponent lies in [-4, 15] (``0.0005``,
+    ``10000000.0``, ``12345678.9``), else ``1.5e-07`` / ``1e+16`` form.  NaN
+    and the infinities are ``nan``, ``inf`` and ``-inf``; NULL stays NULL.  Spark's own text uses exponent form outside [-3, 6], so only
+    values in between are rewritten: through an exact decimal for the plain
+    range, by reformatting the exponent otherwise.  Beyond about 5e16 a JVM
+    older than 19 may print a 17th digit where a shortest form needs 16.
     """
     s = c.cast("string")
-    mantissa = F.substring_index(s, "E", 1)
     exponent = F.substring_index(s, "E", -1).cast("int")
-    negative = F.startswith(mantissa, F.lit("-"))
-    unsigned = F.regexp_replace(mantissa, "^-", "")
-    # d.ddd -> significant digits without the point or trailing zeros
-    digits = F.regexp_replace(F.regexp_replace(unsigned, "\\.", ""), "0+$", "")
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    n_digits = F.length(digits)
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
-    int_len = exponent + 1
-    large = F.when(
-        n_digits <= int_len,
-        F.concat(digits, F.repeat(F.lit("0"), int_len - n_digits), F.lit(".0")),
-    ).otherwise(
-        F.concat(F.substr(digits, F.lit(1), int_len), F.lit("."), F.substr(digits, int_len + 1))
+    as_decimal = F.rtrim(s.cast(PLAIN_DECIMAL).cast("string"), F.lit("0"))
+    plain = F.concat(as_decimal, F.when(F.endswith(as_decimal, F.lit(".")), F.lit("0")).otherwise(F.lit("")))
+    mantissa = F.regexp_replace(F.substring_index(s, "E", 1), "\\.0$", "")
+    scientific = F.format_string(
+        "%se%s%02d", mantissa, F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")), F.abs(exponent)
+    )
+    return (
+        F.when(c.isNull(), F.lit(None).cast("string"))
+        .when(F.isnan(c), F.lit("nan"))
+        .when(c == float("inf"), F.lit("inf"))
+        .when(c == float("-inf"), F.lit("-inf"))
+        .when(~F.contains(s, F.lit("E")), s)
+        .when(exponent.between(PLAIN_MIN_EXP, PLAIN_MAX_EXP), plain)
+        .otherwise(scientific)
     )
-    plain = F.when(exponent < 0, small).otherwise(large)
-    plain = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), plain)
-    return F.when(F.contains(s, F.lit("E")), plain).otherwise(s)
 
 
 def timestamp_text(c: Column) -> Column:

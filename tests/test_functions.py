@@ -106,3 +106,31 @@ def test_exact_sum_is_independent_of_order(spark):
     assert one == many == 2.0
     empty = spark.createDataFrame([(None,)], "v double").agg(money.exact_sum(F.col("v"))).first()[0]
     assert empty is None
+
+
+def test_double_text_matches_sql_text_forms(spark):
+    from farebox.functions.text import double_text
+
+    cases = [
+        (2.5, "2.5"),
+        (100.0, "100.0"),
+        (0.0005, "0.0005"),
+        (1e-4, "0.0001"),
+        (1.2345678901234567e-4, "0.00012345678901234567"),
+        (1e-5, "1e-05"),
+        (1.5e-7, "1.5e-07"),
+        (1e7, "10000000.0"),
+        (-1e7, "-10000000.0"),
+        (12345678.9, "12345678.9"),
+        (1.5e15, "1500000000000000.0"),
+        (1e16, "1e+16"),
+        (1e30, "1e+30"),
+        (-0.0, "-0.0"),
+        (float("inf"), "inf"),
+        (float("-inf"), "-inf"),
+        (float("nan"), "nan"),
+        (None, None),
+    ]
+    df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(cases)], "i int, v double")
+    got = [r[0] for r in df.orderBy("i").select(double_text(F.col("v"))).collect()]
+    assert got == [want for _, want in cases]

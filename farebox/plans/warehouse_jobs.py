@@ -151,13 +151,13 @@ def refresh_summary(
         return None
     cutoff = latest - dt.timedelta(days=int(days))
     batch = marts.trip_summary(staged.where(F.col("pickup_date") >= F.lit(cutoff)), zones)
-    wh.replace_partitions("trip_summary", batch.repartition("pickup_date"))
+    wh.replace_rows("trip_summary", batch)
     return cutoff
 
 
 def replace_summary_dates(wh: Warehouse, batch: DataFrame) -> None:
     """Delete-then-insert by pickup date: dates in ``batch`` are replaced by its rows."""
-    wh.replace_partitions("trip_summary", batch.repartition("pickup_date"))
+    wh.replace_rows("trip_summary", batch)
 
 
 def rebuild_zone_metrics(wh: Warehouse, zones: DataFrame | None = None) -> None:
@@ -166,7 +166,7 @@ def rebuild_zone_metrics(wh: Warehouse, zones: DataFrame | None = None) -> None:
 
 
 def build_summary(wh: Warehouse, staged: DataFrame, zones: DataFrame) -> None:
-    wh.write_whole("trip_summary", marts.trip_summary(staged, zones).repartition("pickup_date"))
+    wh.write_whole("trip_summary", marts.trip_summary(staged, zones))
 
 
 # ---------------------------------------------------------------- whole runs
@@ -259,7 +259,7 @@ def reload_file(wh: Warehouse, rows: DataFrame, file_name: str, zones: DataFrame
     zones = wh.read("zones") if zones is None else zones
     if affected:
         staged = wh.read("staged_trips").where(F.col("pickup_date").isin(affected))
-        wh.replace_keys("trip_summary", marts.trip_summary(staged, zones).repartition("pickup_date"), affected)
+        wh.replace_rows("trip_summary", marts.trip_summary(staged, zones), affected)
     rebuild_zone_metrics(wh, zones)
 
 

@@ -93,7 +93,7 @@ def stream_summary(spark: SparkSession, wh: Warehouse, zones: DataFrame, checkpo
     units = marts.summary_units(enriched)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        wh.write_whole("trip_summary", marts.finish_summary(batch).repartition("pickup_date"))
+        wh.write_whole("trip_summary", marts.finish_summary(batch))
 
     _run(units.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint)
 

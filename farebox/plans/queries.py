@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from farebox.operators import analytics, audits, marts, quality
 from farebox.operators import staging as stg
 from farebox.plans import warehouse_jobs as jobs
-from farebox.session import new_work_dir
+from farebox.session import new_work_dir, spread_scan
 from farebox.sources import landing, tables
 from farebox.sources.warehouse import Warehouse
 
@@ -47,7 +47,7 @@ REPLACE_TO = dt.date(2025, 4, 10)
 
 
 def _raw(spark: SparkSession, d: str) -> DataFrame:
-    return tables.read_table(spark, d, tables.TRIPS)
+    return spread_scan(tables.read_table(spark, d, tables.TRIPS))
 
 
 def _zones(spark: SparkSession, d: str) -> DataFrame:

@@ -125,3 +125,17 @@ def test_reload_replaces_a_file_everywhere(spark, wh):
     assert _rows(wh.read("zone_metrics")) == _rows(marts.zone_metrics(staged, zones))
     ledger = {r.file_name: r.row_count for r in wh.read("loaded_files").collect()}
     assert ledger == {JAN: 2, FEB: 3}
+
+
+def test_spread_scan_only_spreads_inputs_with_few_splits(spark, tmp_path):
+    from farebox.session import spread_scan
+
+    cores = spark.sparkContext.defaultParallelism
+    path = str(tmp_path / "one_file")
+    spark.range(1000).coalesce(1).write.parquet(path)
+    one = spark.read.parquet(path)
+    spread = spread_scan(one)
+    assert spread.rdd.getNumPartitions() == max(cores, one.rdd.getNumPartitions())
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+    many = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread_scan(many) is many

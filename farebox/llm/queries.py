@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.contamination import find_contamination
 from farebox.llm.languages import add_language, fit_dictionaries
 from farebox.llm.pieces import encode_texts
 from farebox.sources.tables import read_table
@@ -40,3 +41,17 @@ def encode_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def find_benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of every document that stand in a passage of a benchmark item, and the verdict."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
+        "contaminated",
+    )

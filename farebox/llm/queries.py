@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from farebox.llm.contamination import find_contamination
 from farebox.llm.languages import add_language, fit_dictionaries
 from farebox.llm.pieces import encode_texts
+from farebox.llm.repeats import remove_repeats
 from farebox.sources.tables import read_table
 
 
@@ -55,3 +56,16 @@ def find_benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier documents have."""
+    found = remove_repeats(read_table(spark, sf_dir, "documents"))
+    lengths = F.transform("removed", lambda s: (s["end"] - s["start"]).cast("long"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -12,6 +12,9 @@ from pyspark.sql import types as T
 #: Characters that one step works on; bounds the memory of a task. A longer text is a step of its own.
 CHUNK_CHARS = 1_000_000
 
+#: Type of a column of places in a text.
+SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
+
 
 def text_chunks(texts: list, chars: int = CHUNK_CHARS) -> Iterator[slice]:
     """Slices of consecutive texts that hold about ``chars`` characters together, one text at least."""

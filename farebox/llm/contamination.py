@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.llm.common import add_text_columns, block_count
+from farebox.llm.common import SPANS, add_text_columns, block_count
 from farebox.llm.words import WORD_BYTES
 
 WINDOW_WORDS = 13
@@ -25,8 +25,6 @@ HIT_SHARE = 20
 #: Text of the items in one automaton. Further items go to further automata, each with a scan of its own.
 ITEM_BYTES = 16_000_000
 
-SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
-
 
 def _normalised(raw: bytes) -> str:
     """Words between single blanks; one character stands for one byte."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm.contamination import find_contamination
 from farebox.llm.languages import add_language, fit_dictionaries
+from farebox.llm.near_duplicates import group_near_duplicates
 from farebox.llm.pieces import encode_texts
 from farebox.llm.repeats import remove_repeats
 from farebox.sources.tables import read_table
@@ -60,7 +61,7 @@ def find_benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without the passages that earlier documents have."""
-    found = remove_repeats(read_table(spark, sf_dir, "documents"))
+    found = remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
     lengths = F.transform("removed", lambda s: (s["end"] - s["start"]).cast("long"))
     return found.select(
         "doc_id",
@@ -69,3 +70,9 @@ def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def group_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near duplicates of every document, named by its smallest document id."""
+    found = group_near_duplicates(read_table(spark, sf_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("group_id"))

@@ -22,8 +22,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from farebox.llm.common import block_count, text_chunks
+from farebox.llm.common import SPANS, block_count, text_chunks
 from farebox.llm.suffixes import common_prefixes, eight_bytes, join_texts, suffix_array
 from farebox.llm.words import BYTE_VALUES, mix
 
@@ -260,17 +261,23 @@ def _remove(table: pa.Table, owners: pa.Table, whole_characters: bool) -> pa.Tab
             spans.append([{"start": x, "end": y} for x, y in edges.tolist()])
             kept.append(raw[a:b][~own_gone].tobytes())
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-    return pa.table({"id": pa.array(ids, pa.int64()), "n_bytes": pa.array(list(map(len, texts)), pa.int64()), "removed": pa.array(spans, kind), "kept": pa.array(kept, pa.binary())})
+    return pa.table({"row": table.column("row"), "n_bytes": pa.array(list(map(len, texts)), pa.int64()), "removed": pa.array(spans, kind), "kept": pa.array(kept, pa.binary())})
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", whole_characters: bool = False) -> DataFrame:
-    """One row per document: id, ``n_bytes``, ``removed`` spans in bytes and the ``kept`` bytes.
+    """Replaces the text by ``n_bytes``, the ``removed`` spans in bytes and the ``kept`` bytes.
 
-    A null text counts as empty, and a null id as smaller than any other.  Rows with the same id
-    count as one document, so none of them takes text from another.  ``whole_characters`` also
-    removes characters of which a part goes, so that the kept bytes are valid UTF-8.
+    All other columns stay, and columns already named like the new ones are replaced.  A null text
+    counts as empty, and a null id as smaller than any other.  Rows with the same id count as one
+    document, so none of them takes text from another.  ``whole_characters`` also removes
+    characters of which a part goes, so that the kept bytes are valid UTF-8.
     """
-    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("raw"))
+    others = [c for c in docs.columns if c not in (text_col, "n_bytes", "removed", "kept")]
+    rows = docs.select(
+        F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
+        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("raw"),
+        F.struct(*others).alias("row"),
+    )
     blocks = block_count(rows, F.octet_length("raw"), BLOCK_BYTES)
     buckets = blocks * BLOCK_BYTES // BUCKET_BYTES + 1
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
@@ -282,9 +289,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .applyInArrow(lambda t, s: _block_segments(t, s, buckets), "bucket int, block int, texts binary, lengths binary, keys binary, first_ids binary, last_ids binary")
     )
     owners = segments.groupBy("bucket").applyInArrow(_first_owners, "block int, keys binary, offsets binary, counts binary, ids binary")
+    result = T.StructType([rows.schema["row"], T.StructField("n_bytes", T.LongType()), T.StructField("removed", SPANS), T.StructField("kept", T.BinaryType())])
     found = (
         rows.groupBy("block")
         .cogroup(owners.groupBy("block"))
-        .applyInArrow(lambda t, o: _remove(t, o, whole_characters), "id long, n_bytes long, removed array<struct<start:int,end:int>>, kept binary")
+        .applyInArrow(lambda t, o: _remove(t, o, whole_characters), result)
     )
-    return found.select(F.nullif("id", F.lit(NO_ID)).alias(id_col), "n_bytes", "removed", "kept")
+    return found.select("row.*", "n_bytes", "removed", "kept")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from farebox.session import cut_lineage
 
-#: Rounds without a new link after which grouping ends.
-QUIET_ROUNDS = 2
+#: Orders of the ids in one round; each bucket compares its members with the first and last in one of them.
+ORDERS = 2
 
 
 def shared_keys(bands: DataFrame, id_col: str = "id", bands_col: str = "bands") -> DataFrame:
@@ -20,28 +20,35 @@ def shared_keys(bands: DataFrame, id_col: str = "id", bands_col: str = "bands")
 
 
 def _candidates(keys: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
-    """Distinct pairs of each member of a bucket with one other, if they aren't in one group yet."""
+    """Distinct pairs of each member of a bucket with two others, if they aren't in one group yet."""
     keys = keys.withColumn("group", F.col("id")) if groups is None else keys.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    order = F.xxhash64("id", F.lit(turn), F.when(F.lit(turn > 0), F.col("band")))
-    leaders = keys.groupBy("band", "key").agg(F.min_by(F.struct("id", "group"), order).alias("leader"))
-    pairs = keys.join(leaders, ["band", "key"]).where("group <> leader.group")
+    order = F.xxhash64("id", F.lit(turn), F.col("band") % ORDERS)
+    member = F.struct("id", "group")
+    leaders = keys.groupBy("band", "key").agg(F.array(F.min_by(member, order), F.max_by(member, order)).alias("leaders"))
+    pairs = keys.join(leaders, ["band", "key"]).select("id", "group", F.explode("leaders").alias("leader")).where("group <> leader.group")
     return pairs.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
 
 
 def group_by_links(keys: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Groups, as ``(id, group)``, of ids that ``confirm`` links; ids without a link are left out.
 
-    In each round every bucket of equal keys compares its members with one of them, so a round has
-    no more pairs than members.  Members that are in one group by then are skipped, and the next
-    round picks another member, until no round finds a new link.
+    In each round every bucket of equal keys compares its members with two of them, so the pairs of
+    a round grow with the members.  Pairs that are in one group by then are skipped, and the next
+    round picks other members, until a round finds no new link.
     """
-    groups, turn, quiet = None, 0, 0
-    while quiet < QUIET_ROUNDS:
-        links = cut_lineage(confirm(_candidates(keys, groups, turn)).select("a", "b"))
-        quiet = quiet + 1 if links.isEmpty() else 0
-        if not quiet:
-            known = links if groups is None else links.union(groups.where("id <> group"))
-            groups = link_groups(known)
+    groups, turn = None, 0
+    while True:
+        links = cut_lineage(confirm(cut_lineage(_candidates(keys, groups, turn))))
+        if links.isEmpty():
+            break
+        if groups is None:
+            groups = link_groups(links)
+        else:  # only the groups that the new links join change
+            old = groups.toDF("x", "g")
+            ends = links.join(old.toDF("a", "ga"), "a", "left").join(old.toDF("b", "gb"), "b", "left")
+            joined = link_groups(ends.select(F.coalesce("ga", "a").alias("a"), F.coalesce("gb", "b").alias("b"))).toDF("g", "to")
+            moved = old.join(joined, "g", "left").select(F.col("x").alias("id"), F.coalesce("to", "g").alias("group"))
+            groups = cut_lineage(moved.union(joined).distinct())
         turn += 1
     return groups if groups is not None else keys.select("id", F.col("id").alias("group")).limit(0)
 

@@ -25,6 +25,9 @@ from farebox.session import broadcast_if_small, cut_lineage
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
+#: Share of equal components below which two signatures can't belong to similar texts; for a text
+#: at the limit of similarity this is eight standard deviations away.
+MIN_AGREEMENT = 0.5
 NO_ID = -(1 << 63)
 
 
@@ -70,13 +73,36 @@ def add_bands(docs: DataFrame, text_col: str, bands_col: str) -> DataFrame:
     return add_text_columns(docs, text_col, [T.StructField(bands_col, T.ArrayType(T.LongType()))], compute)
 
 
-def _add_shingles(docs: DataFrame) -> DataFrame:
+def _add_profiles(docs: DataFrame) -> DataFrame:
+    """Shingles and signature of each text, half a hash for each entry."""
+
     def compute(texts: list[str]) -> dict[str, pa.Array]:
-        hashes, text, _ = weighted_shingles(texts)
+        hashes, text, weights = weighted_shingles(texts)
+        first = signatures(hashes, text, weights, len(texts), BANDS * ROWS).astype(np.uint32).view(np.int32)
         offsets = np.searchsorted(text, np.arange(len(texts) + 1))
-        return {"shingles": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes.view(np.int64)))}
+        return {
+            "shingles": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes.astype(np.uint32).view(np.int32))),
+            "signature": pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * BANDS * ROWS, pa.int32()), pa.array(first.ravel())),
+        }
+
+    fields = [T.StructField(name, T.ArrayType(T.IntegerType())) for name in ("shingles", "signature")]
+    return add_text_columns(docs, "text", fields, compute).drop("text")
+
+
+def _similar(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` whose shingle sets are similar enough.
 
-    return add_text_columns(docs, "text", [T.StructField("shingles", T.ArrayType(T.LongType()))], compute).select("id", "shingles")
+    Pairs whose signatures agree far too little are left out before their shingles meet.
+    """
+
+    def with_both(pairs: DataFrame, column: str) -> DataFrame:
+        sides = [profiles.select(F.col("id").alias(s), F.col(column).alias(f"of_{s}")).join(broadcast_if_small(pairs), s) for s in "ab"]
+        return sides[0].join(sides[1], ["a", "b"])
+
+    agree = F.size(F.filter(F.arrays_zip("of_a", "of_b"), lambda x: x["of_a"] == x["of_b"]))
+    likely = cut_lineage(with_both(pairs, "signature").where(agree >= MIN_AGREEMENT * BANDS * ROWS).select("a", "b"))
+    both = F.size(F.array_intersect("of_a", "of_b"))
+    return with_both(likely, "shingles").where(both >= SIMILARITY * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
 
 
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -93,14 +119,8 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = signed.where("digest is not null").groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     keys = cut_lineage(shared_keys(texts))
     wanted = broadcast_if_small(keys.select("id").distinct())
-    shingles = cut_lineage(_add_shingles(rows.where("text is not null").join(wanted, "id", "left_semi")))
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        both = F.size(F.array_intersect("of_a", "of_b"))
-        joined = pairs.join(shingles.toDF("a", "of_a"), "a").join(shingles.toDF("b", "of_b"), "b")
-        return joined.where(both >= SIMILARITY * (F.size("of_a") + F.size("of_b") - both))
-
+    profiles = cut_lineage(_add_profiles(rows.where("text is not null").join(wanted, "id", "left_semi").dropDuplicates(["id"])))
     copies = signed.join(texts.select("digest", F.col("id").alias("first_id")), "digest", "left").select("id", F.coalesce("first_id", "id").alias("first_id"))
-    groups = group_by_links(keys, similar).toDF("first_id", "linked")
+    groups = group_by_links(keys, lambda pairs: _similar(pairs, profiles)).toDF("first_id", "linked")
     found = copies.join(groups, "first_id", "left").select("id", F.coalesce("linked", "first_id").alias("group"))
     return found.select(F.nullif("id", F.lit(NO_ID)).alias(id_col), F.nullif("group", F.lit(NO_ID)).alias("group_id"))

@@ -31,7 +31,7 @@ from farebox.llm.words import BYTE_VALUES, mix
 WINDOW = 50
 ANCHOR = 20
 #: Text in one block of documents, and in one of the buckets that segments are dealt to.
-BLOCK_BYTES, BUCKET_BYTES = 16_000_000, 6_000_000
+BLOCK_BYTES, BUCKET_BYTES = 12_000_000, 6_000_000
 NO_ID = -(1 << 63)
 
 _LOW = np.uint64(0xFFFFFFFF)
@@ -202,7 +202,7 @@ def _first_owners(table: pa.Table) -> pa.Table:
     ends = np.cumsum(lengths)
     codes, left = join_texts([text[a:b].tobytes() for a, b in zip((ends - lengths)[one].tolist(), ends[one].tolist(), strict=True)])
     words = eight_bytes(codes)
-    suffixes = suffix_array(codes, left, words)
+    suffixes = suffix_array(codes, left, words, WINDOW)
     suffixes = suffixes[left[suffixes] >= WINDOW]
     same = common_prefixes(words, suffixes[:-1], suffixes[1:], WINDOW) == WINDOW
     segment = np.cumsum(codes == 0) - (codes == 0)

@@ -42,7 +42,7 @@ def _sort_directly(at: np.ndarray, words: np.ndarray, left: np.ndarray) -> np.nd
         tied = np.append(same, False) | np.append(False, same)
         slots, group = slots[tied], group[tied]
         here = at[slots]
-        if not len(here) or (left[here] <= depth).all():
+        if (left[here] <= depth).all():
             break
         more = np.clip(left[here] - depth, 0, 8)
         key = words[np.where(more > 0, here + depth, 0)] & masks[more]
@@ -53,29 +53,40 @@ def _sort_directly(at: np.ndarray, words: np.ndarray, left: np.ndarray) -> np.nd
     return at
 
 
-def suffix_array(codes: np.ndarray, left: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """All positions in the order of their text up to the end mark, ties by position."""
+def suffix_array(codes: np.ndarray, left: np.ndarray, words: np.ndarray, shortest: int = 0) -> np.ndarray:
+    """Positions in the order of their text up to the end mark, equal texts next to each other.
+
+    Suffixes with fewer than ``shortest`` bytes are left out, but for the few that others follow from.
+    """
     n = len(codes)
-    positions = np.arange(n)
     differs = np.flatnonzero(np.append(codes[:-1] != codes[1:], True))
     next_different = np.repeat(differs, np.diff(differs, prepend=-1))
     smaller = codes < codes[np.minimum(next_different + 1, n - 1)]
     smaller |= codes == END
-    direct = _sort_directly(positions[smaller & (codes != END)], words, left)
+    # A suffix that isn't sorted directly follows from the next one that is.
+    anchor = np.flatnonzero(smaller)
+    limit = np.flatnonzero(left == shortest)
+    needed = left >= shortest
+    change = np.zeros(n + 1, np.int64)
+    change[limit] += 1
+    np.add.at(change, anchor[np.searchsorted(anchor, limit)] + 1, -1)
+    needed |= np.cumsum(change)[:-1] > 0
+    follows = needed & ~smaller
+    direct = _sort_directly(np.flatnonzero(smaller & needed & (codes != END)), words, left)
     bounds = np.searchsorted(codes[direct], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
     out = []
     for byte in range(256):
-        induced = np.concatenate(waiting[byte]) if waiting[byte] else positions[:0]
+        induced = np.concatenate(waiting[byte]) if waiting[byte] else direct[:0]
         parts = [induced]
         while len(parts[-1]):  # repeats of this byte: suffixes that lead back to their own bucket
             before = parts[-1][parts[-1] > 0] - 1
-            parts.append(before[(codes[before] == byte) & ~smaller[before]])
-        parts.append(np.flatnonzero(codes == END) if byte == END else direct[bounds[byte] : bounds[byte + 1]])
+            parts.append(before[(codes[before] == byte) & follows[before]])
+        parts.append(np.flatnonzero(needed & (codes == END)) if byte == END else direct[bounds[byte] : bounds[byte + 1]])
         bucket = np.concatenate(parts)
         out.append(bucket)
         before = bucket[bucket > 0] - 1
-        before = before[(codes[before] > byte) & ~smaller[before]]
+        before = before[(codes[before] > byte) & follows[before]]
         target = codes[before]
         order = np.argsort(target, kind="stable")
         before, cuts = before[order], np.searchsorted(target[order], np.arange(257))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +34,7 @@ def add_text_columns(
     text_col: str,
     fields: list[T.StructField],
     compute: Callable[[list[str]], dict[str, pa.Array]],
+    chars: int = CHUNK_CHARS,
 ) -> DataFrame:
     """Adds columns that ``compute`` makes from lists of texts; null texts arrive as empty ones.
 
@@ -44,7 +46,7 @@ def add_text_columns(
     def run(batches):
         for batch in batches:
             texts = [t or "" for t in batch.column(text_col).to_pylist()]
-            for part in text_chunks(texts):
+            for part in text_chunks(texts, chars):
                 rows = batch.slice(part.start, part.stop - part.start)
                 new = compute(texts[part])
                 yield pa.RecordBatch.from_arrays([rows.column(f.name) for f in kept] + [new[n] for n in names], [f.name for f in kept] + names)
@@ -56,3 +58,32 @@ def block_count(df: DataFrame, size: F.Column, per_block: int) -> int:
     """How many blocks of about ``per_block`` the sum of ``size`` makes."""
     total = df.agg(F.sum(size)).first()[0] or 0
     return int(total // per_block) + 1
+
+
+def add_ordered_blocks(df: DataFrame, id_col: str, blocks: int, block_col: str = "block") -> DataFrame:
+    """Adds a block number that grows with ``id_col``; blocks have about equally many rows.
+
+    Rows with equal ids are in one block.  The ids must not be null.
+    """
+    cuts = sorted(set(df.approxQuantile(id_col, [k / blocks for k in range(1, blocks)], 0.1 / blocks))) if blocks > 1 else []
+    if not cuts:
+        return df.withColumn(block_col, F.lit(0))
+    found = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="_id", outputCol="_block").transform(df.withColumn("_id", F.col(id_col).cast("double")))
+    return found.withColumn(block_col, F.col("_block").cast("int")).drop("_id", "_block")
+
+
+def add_next_row(df: DataFrame, id_col: str, columns: list[str], blocks: int) -> DataFrame:
+    """Adds ``next``, a struct of ``columns`` of the row with the next larger id; the last row gets the first one's.
+
+    Every block of ids also gets a copy of the first row of the block after it.
+    """
+    rows = add_ordered_blocks(df, id_col, blocks)
+    firsts = sorted((r["block"], r["id"]) for r in rows.groupBy("block").agg(F.min(id_col).alias("id")).collect())
+    if not firsts:
+        return rows.withColumn("next", F.struct(*columns)).drop("block")
+    before = [(first, block) for (_, first), (block, _) in zip(firsts, [firsts[-1], *firsts[:-1]], strict=True)]
+    copies = F.broadcast(df.sparkSession.createDataFrame(before, f"{id_col} long, before int"))  # one row for each block
+    places = F.array(F.struct(F.lit(False).alias("copy"), F.col("block")), F.struct(F.lit(True).alias("copy"), F.col("before").alias("block")))
+    dealt = rows.join(copies, id_col, "left").withColumn("place", F.explode(places)).where("place.block is not null")
+    order = Window.partitionBy("place.block").orderBy("place.copy", id_col)
+    return dealt.withColumn("next", F.lead(F.struct(*columns)).over(order)).where("not place.copy").drop("block", "before", "place")

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.session import cut_lineage
+from farebox.session import broadcast_if_small, cut_lineage
 
 #: Orders of the ids in one round; each bucket compares its members with the first and last in one of them.
 ORDERS = 2
@@ -16,7 +16,8 @@ ORDERS = 2
 def shared_keys(bands: DataFrame, id_col: str = "id", bands_col: str = "bands") -> DataFrame:
     """``(id, band, key)`` of all band keys that two or more ids have at the same place."""
     keys = bands.select(F.col(id_col).alias("id"), F.posexplode(bands_col).alias("band", "key"))
-    return keys.join(keys.groupBy("band", "key").count().where("count > 1").drop("count"), ["band", "key"])
+    shared = cut_lineage(keys.groupBy("band", "key").count().where("count > 1").drop("count"))
+    return keys.join(broadcast_if_small(shared), ["band", "key"])
 
 
 def _candidates(keys: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from farebox.llm.common import add_text_columns
+from farebox.llm.word_table import WordTable
 
 SPACE = "▁"
 NO_PAIR = np.iinfo(np.int32).max
-#: Symbols that the word table of one Python worker may hold before it is emptied.
-TABLE_SYMBOLS = 4_000_000
 
 
 class PieceModel:
@@ -56,7 +55,7 @@ class PieceModel:
                 self.text_of.append(" ⁇ ".encode() if p.type == kinds.UNKNOWN else b"")
         self._pairs(ids, scores)
         self.barrier = re.compile(self._words_pattern(ids))
-        self._empty_table()
+        self.words = WordTable(self.merge)
 
     def _pairs(self, ids: dict[str, int], scores: np.ndarray) -> None:
         """Every split of a piece into two symbols, sorted by the key of the pair."""
@@ -97,10 +96,6 @@ class PieceModel:
         line = "" if any("\n" in p for p in ids if len(p) > 1) else "\n"
         return f"{SPACE}*[^{SPACE}{line}]+|{SPACE}+" + (f"|{line}" if line else "")
 
-    def _empty_table(self) -> None:
-        self.index: dict[str, int] = {}
-        self.starts, self.counts, self.flat = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
-
     def _look_up(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merged piece of each pair, or -1."""
         key = left.astype(np.int64) << 32 | right
@@ -167,23 +162,7 @@ class PieceModel:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and how many each text has."""
-        split = [self.barrier.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if len(self.flat) > TABLE_SYMBOLS:
-            self._empty_table()
-        new = sorted(set().union(*split) - self.index.keys())
-        if new:
-            flat, counts = self.merge(new)
-            self.index.update(zip(new, range(len(self.index), len(self.index) + len(new)), strict=True))
-            self.starts = np.append(self.starts, len(self.flat) + np.cumsum(counts) - counts)
-            self.counts, self.flat = np.append(self.counts, counts), np.append(self.flat, flat)
-        per_text = np.fromiter(map(len, split), np.int64, len(split))
-        at = np.fromiter(map(self.index.__getitem__, chain.from_iterable(split)), np.int64, int(per_text.sum()))
-        counts = self.counts[at]
-        ends = np.cumsum(counts)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.flat[np.repeat(self.starts[at] - ends + counts, counts) + np.arange(total)]
-        text_ends = np.append(0, ends)[np.cumsum(per_text)]
-        return ids, np.diff(text_ends, prepend=0)
+        return self.words.ids([self.barrier.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts])
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids; bytes that form no character become U+FFFD, one each."""

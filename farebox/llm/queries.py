@@ -12,6 +12,8 @@ from farebox.llm.languages import add_language, fit_dictionaries
 from farebox.llm.near_duplicates import group_near_duplicates
 from farebox.llm.pieces import encode_texts
 from farebox.llm.repeats import remove_repeats
+from farebox.llm.token_files import read_token_files, write_token_files
+from farebox.session import new_work_dir
 from farebox.sources.tables import read_table
 
 
@@ -76,3 +78,11 @@ def group_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near duplicates of every document, named by its smallest document id."""
     found = group_near_duplicates(read_table(spark, sf_dir, "documents"))
     return found.withColumn("kept", F.col("doc_id") == F.col("group_id"))
+
+
+def write_and_read_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Place, length and checksum of the tokens of every document, as read back from token files."""
+    folder = new_work_dir(spark, "tokens")
+    write_token_files(read_table(spark, sf_dir, "documents"), folder, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    found = read_token_files(spark, folder)
+    return found.select("doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))

@@ -86,4 +86,4 @@ def add_next_row(df: DataFrame, id_col: str, columns: list[str], blocks: int) ->
     places = F.array(F.struct(F.lit(False).alias("copy"), F.col("block")), F.struct(F.lit(True).alias("copy"), F.col("before").alias("block")))
     dealt = rows.join(copies, id_col, "left").withColumn("place", F.explode(places)).where("place.block is not null")
     order = Window.partitionBy("place.block").orderBy("place.copy", id_col)
-    return dealt.withColumn("next", F.lead(F.struct(*columns)).over(order)).where("not place.copy").drop("block", "before", "place")
+    return dealt.withColumn("next", F.struct(*(F.lead(c).over(order).alias(c) for c in columns))).where("not place.copy").drop("block", "before", "place")

@@ -32,7 +32,7 @@ BAND_BITS, BANDS = 28, 16
 NEAR = 0.9
 
 _PHASES = 1 << 12
-_CHUNK_CHARS = 6_000_000
+_CHUNK_CHARS = 3_000_000
 
 
 @lru_cache(maxsize=1)
@@ -81,7 +81,7 @@ def fingerprints(texts: list[str]) -> np.ndarray:
     """One row of ``BITS / 64`` numbers for each text; all zero for an empty text."""
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
-    kinds = (codes * np.uint32(2654435761) >> np.uint32(24)).astype(np.int64) * _PHASES
+    kinds = (codes * np.uint32(2654435761) >> np.uint32(24)).astype(np.int32) * np.int32(_PHASES)
     reached, total = _walk(kinds, lengths)
     before, ends = np.cumsum(total) - total, np.cumsum(lengths)
     reached += np.repeat(before, lengths)

@@ -12,6 +12,9 @@ from farebox.session import broadcast_if_small, cut_lineage
 #: Orders of the ids in one round; each bucket compares its members with the first and last in one of them.
 ORDERS = 2
 
+#: Links in one partition. Links are few next to the rows that they are from, so they take fewer tasks.
+PART_LINKS = 500_000
+
 
 def shared_keys(bands: DataFrame, id_col: str = "id", bands_col: str = "bands") -> DataFrame:
     """``(id, band, key)`` of all band keys that two or more ids have at the same place."""
@@ -20,12 +23,12 @@ def shared_keys(bands: DataFrame, id_col: str = "id", bands_col: str = "bands")
     return keys.join(broadcast_if_small(shared), ["band", "key"])
 
 
-def _candidates(keys: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
+def _candidates(keys: DataFrame, groups: DataFrame | None, turn: int, parts: int) -> DataFrame:
     """Distinct pairs of each member of a bucket with two others, if they aren't in one group yet."""
     keys = keys.withColumn("group", F.col("id")) if groups is None else keys.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     order = F.xxhash64("id", F.lit(turn), F.col("band") % ORDERS)
     member = F.struct("id", "group")
-    leaders = keys.groupBy("band", "key").agg(F.array(F.min_by(member, order), F.max_by(member, order)).alias("leaders"))
+    leaders = keys.groupBy("band", "key").agg(F.array(F.min_by(member, order), F.max_by(member, order)).alias("leaders")).coalesce(parts)
     pairs = keys.join(leaders, ["band", "key"]).select("id", "group", F.explode("leaders").alias("leader")).where("group <> leader.group")
     return pairs.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
 
@@ -37,9 +40,10 @@ def group_by_links(keys: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -
     a round grow with the members.  Pairs that are in one group by then are skipped, and the next
     round picks other members, until a round finds no new link.
     """
-    groups, turn = None, 0
+    groups, turn, parts = None, 0, keys.count() // PART_LINKS + 1
+    keys = keys.coalesce(parts)
     while True:
-        links = cut_lineage(confirm(cut_lineage(_candidates(keys, groups, turn))))
+        links = cut_lineage(confirm(cut_lineage(_candidates(keys, groups, turn, parts).coalesce(parts))).coalesce(parts))
         if links.isEmpty():
             break
         if groups is None:
@@ -49,7 +53,7 @@ def group_by_links(keys: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -
             ends = links.join(old.toDF("a", "ga"), "a", "left").join(old.toDF("b", "gb"), "b", "left")
             joined = link_groups(ends.select(F.coalesce("ga", "a").alias("a"), F.coalesce("gb", "b").alias("b"))).toDF("g", "to")
             moved = old.join(joined, "g", "left").select(F.col("x").alias("id"), F.coalesce("to", "g").alias("group"))
-            groups = cut_lineage(moved.union(joined).distinct())
+            groups = cut_lineage(moved.union(joined).distinct().coalesce(parts))
         turn += 1
     return groups if groups is not None else keys.select("id", F.col("id").alias("group")).limit(0)
 
@@ -60,15 +64,15 @@ def link_groups(links: DataFrame) -> DataFrame:
     Every round links all neighbours of an id to the smallest of them, first the larger ones and
     then the smaller ones, until each group is a star around its smallest id.
     """
-    edges = cut_lineage(links.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).where("hi <> lo").distinct())
-    state = None
+    edges = links.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).where("hi <> lo")
+    parts, state = links.count() // PART_LINKS + 1, None
     while True:
         both = edges.union(edges.select("lo", "hi")).toDF("node", "other")
-        smallest = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
-        large = both.join(smallest, "node").where("other > node").select(F.col("other").alias("hi"), F.col("least").alias("lo")).distinct()
-        smallest = large.groupBy("hi").agg(F.min("lo").alias("least"))
+        smallest = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least")).coalesce(parts)
+        large = both.join(smallest, "node").where("other > node").select(F.col("other").alias("hi"), F.col("least").alias("lo")).coalesce(parts)
+        smallest = large.groupBy("hi").agg(F.min("lo").alias("least")).coalesce(parts)
         moved = large.join(smallest, "hi").where("lo <> least").select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
-        edges = cut_lineage(moved.union(smallest).distinct())
+        edges = cut_lineage(moved.coalesce(parts).union(smallest).distinct().coalesce(parts))
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
         if now == state:
             return edges.select(F.col("hi").alias("id"), F.col("lo").alias("group"))

@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.archives import read_archives, write_archives
 from farebox.llm.contamination import find_contamination
 from farebox.llm.languages import add_language, fit_dictionaries
+from farebox.llm.licences import add_licence_notices
 from farebox.llm.near_duplicates import group_near_duplicates
 from farebox.llm.pieces import encode_texts
 from farebox.llm.repeats import remove_repeats
@@ -86,3 +88,17 @@ def write_and_read_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     write_token_files(read_table(spark, sf_dir, "documents"), folder, tokenizer_file("word_bpe_49k.json"), end_id=1)
     found = read_token_files(spark, folder)
     return found.select("doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
+
+
+def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Type, size and digest of the archive record of every page, as read back from the archives."""
+    folder = new_work_dir(spark, "archives")
+    write_archives(read_table(spark, sf_dir, "pages"), folder)
+    return read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def scan_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence notices of every document, with their places and differences from the usual wording."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = add_licence_notices(docs)
+    return found.select("doc_id", F.array_sort(F.array_distinct("notices.licence")).alias("licences"), "notices")

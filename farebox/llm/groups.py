@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from farebox.session import broadcast_if_small, cut_lineage
 
-#: Orders of the ids in one round; each bucket compares its members with the first and last in one of them.
-ORDERS = 2
-
 #: Links in one partition. Links are few next to the rows that they are from, so they take fewer tasks.
 PART_LINKS = 500_000
 
@@ -26,9 +23,12 @@ def shared_keys(bands: DataFrame, id_col: str = "id", bands_col: str = "bands")
 def _candidates(keys: DataFrame, groups: DataFrame | None, turn: int, parts: int) -> DataFrame:
     """Distinct pairs of each member of a bucket with two others, if they aren't in one group yet."""
     keys = keys.withColumn("group", F.col("id")) if groups is None else keys.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    order = F.xxhash64("id", F.lit(turn), F.col("band") % ORDERS)
+    order = F.xxhash64("id", F.lit(turn), *(["band"] if turn else []))
     member = F.struct("id", "group")
-    leaders = keys.groupBy("band", "key").agg(F.array(F.min_by(member, order), F.max_by(member, order)).alias("leaders")).coalesce(parts)
+    leaders = keys.groupBy("band", "key").agg(
+        F.array(F.min_by(member, order), F.max_by(member, order)).alias("leaders"), (F.min("group") < F.max("group")).alias("open")
+    )
+    leaders = leaders.where("open").drop("open").coalesce(parts)  # all others are in one group by now
     pairs = keys.join(leaders, ["band", "key"]).select("id", "group", F.explode("leaders").alias("leader")).where("group <> leader.group")
     return pairs.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
 
@@ -65,7 +65,7 @@ def link_groups(links: DataFrame) -> DataFrame:
     then the smaller ones, until each group is a star around its smallest id.
     """
     edges = links.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).where("hi <> lo")
-    parts, state = links.count() // PART_LINKS + 1, None
+    parts = links.count() // PART_LINKS + 1
     while True:
         both = edges.union(edges.select("lo", "hi")).toDF("node", "other")
         smallest = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least")).coalesce(parts)
@@ -73,7 +73,6 @@ def link_groups(links: DataFrame) -> DataFrame:
         smallest = large.groupBy("hi").agg(F.min("lo").alias("least")).coalesce(parts)
         moved = large.join(smallest, "hi").where("lo <> least").select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
         edges = cut_lineage(moved.coalesce(parts).union(smallest).distinct().coalesce(parts))
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
-        if now == state:
+        rows, nodes = edges.agg(F.count("*"), F.count_distinct("hi")).first()
+        if rows == nodes and edges.join(edges.select(F.col("hi").alias("lo")), "lo", "left_semi").isEmpty():
             return edges.select(F.col("hi").alias("id"), F.col("lo").alias("group"))
-        state = now

@@ -2,10 +2,9 @@
 
 Adding doubles gives results that depend on the order of the rows, so the
 same mart built twice, or on another partitioning, could differ in the last
-bits.  Amounts carry a fixed number of decimals (two for dollars and miles),
-so each value is turned into a whole number of hundredths, those are summed
-as 64-bit integers and the total is divided once at the end.  The result is
-the correctly rounded double of the exact decimal sum, whatever the plan.
+bits.  Amounts are decimal numbers, so each is turned into a decimal of
+``DECIMALS`` places, those are summed exactly and the total becomes a double
+at the end.  The result is the same whatever the plan.
 """
 
 from __future__ import annotations
@@ -13,34 +12,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SCALE = 2  # decimals kept by amounts and distances
-SECONDS_PER_MINUTE = 60
+# Up to 20 digits before the point and 8 after it.
+DECIMALS = "decimal(28,8)"
 
 
-def to_units(c: Column, scale: int = SCALE) -> Column:
-    """A decimal amount as a whole number of 10^-scale units (rounded to nearest)."""
-    return F.rint(c * F.lit(float(10**scale))).cast("long")
+def to_units(c: Column) -> Column:
+    """An amount as an exact decimal; NaN, infinite and larger amounts are NULL, so that sums skip them."""
+    return c.try_cast(DECIMALS)
 
 
-def units_sum(c: Column, scale: int = SCALE) -> Column:
-    """Aggregate: sum of the amounts in whole units; NULLs skipped, all NULL gives NULL."""
-    return F.sum(to_units(c, scale))
+def units_sum(c: Column) -> Column:
+    """Aggregate: exact sum of the amounts; NULLs skipped, all NULL gives NULL."""
+    return F.sum(to_units(c))
 
 
-def from_units(c: Column, scale: int = SCALE) -> Column:
-    return c.cast("double") / F.lit(float(10**scale))
+def from_units(c: Column) -> Column:
+    return c.cast("double")
 
 
-def exact_sum(c: Column, scale: int = SCALE) -> Column:
+def exact_sum(c: Column) -> Column:
     """Aggregate: exact sum of a decimal amount, returned as a double."""
-    return from_units(units_sum(c, scale), scale)
+    return from_units(units_sum(c))
 
 
 def minutes_sum_from_seconds(seconds: Column) -> Column:
     """Aggregate: sum of whole seconds returned in fractional minutes."""
-    return F.sum(seconds).cast("double") / F.lit(float(SECONDS_PER_MINUTE))
-
-
-def exact_minutes_sum(minutes: Column) -> Column:
-    """Aggregate: re-sum durations already stored as minutes of whole seconds."""
-    return minutes_sum_from_seconds(F.rint(minutes * F.lit(float(SECONDS_PER_MINUTE))).cast("long"))
+    return F.sum(seconds).cast("double") / F.lit(60.0)

@@ -66,8 +66,11 @@ def cleaning_rules() -> dict[str, Column]:
 
 
 def is_valid_trip() -> Column:
-    """True when a raw row passes all four cleaning rules; NULL operands reject."""
-    return F.coalesce(time_rule() & distance_rule() & total_rule() & passenger_rule(), F.lit(False))
+    """True when a raw row passes all four cleaning rules; not true for NULL operands.
+
+    Bare conditions, so that a filter by them reaches the Parquet scan.
+    """
+    return time_rule() & distance_rule() & total_rule() & passenger_rule()
 
 
 def _key_text(name: str, dtype: str) -> Column:

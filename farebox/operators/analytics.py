@@ -140,21 +140,6 @@ def daily_trend(summary: DataFrame) -> DataFrame:
     )
 
 
-def daily_trend_from_staged(staged: DataFrame) -> DataFrame:
-    """The daily trend straight from staged trips (one aggregation, no summary step)."""
-    per_day = staged.groupBy("pickup_date").agg(
-        F.count(F.lit(1)).alias("trips"),
-        money.units_sum(F.col("total_amount")).alias("revenue_u"),
-    )
-    revenue = money.from_units(F.col("revenue_u"))
-    return per_day.select(
-        "pickup_date",
-        F.col("trips").cast("long").alias("trips"),
-        revenue.alias("revenue"),
-        F.try_divide(revenue, F.col("trips").cast("double")).alias("avg_fare"),
-    )
-
-
 def revenue_by_payment(summary: DataFrame) -> DataFrame:
     """Revenue per payment label present."""
     return summary.groupBy("payment_type").agg(

@@ -140,3 +140,17 @@ def zone_metrics(staged: DataFrame, zones: DataFrame, small_zones: bool | None =
     Grouped by names, so zone ids sharing both names fall into one row.
     """
     return finish_zone_metrics(zone_metrics_units(enrich_pickup_zones(staged, zones, small_zones)))
+
+
+def zone_flows(staged: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips, revenue and exact median duration for each pair of pickup and dropoff zone names, by direction."""
+    lookup = broadcast_if_small(zone_lookup(zones))
+    trips = staged.select("pickup_zone_id", "dropoff_zone_id", "total_amount", "duration_min")
+    for end in ("pickup", "dropoff"):
+        names = lookup.select(F.col("LocationID").alias(f"{end}_zone_id"), F.col("Borough").alias(f"{end}_borough"), F.col("Zone").alias(f"{end}_zone"))
+        trips = trips.join(names, f"{end}_zone_id", "left")
+    keys = ["pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone"]
+    named = trips.select(*(F.coalesce(k, F.lit(UNKNOWN)).alias(k) for k in keys), "total_amount", "duration_min")
+    return named.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("trips"), money.exact_sum(F.col("total_amount")).alias("revenue"), F.median("duration_min").alias("median_duration")
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import trips as T
-from farebox.schemas import RAW_COLUMNS, STAGED_COLUMNS
+from farebox.schemas import STAGED_COLUMNS
 
 
 def clean_trips(raw: DataFrame) -> DataFrame:
@@ -67,9 +67,10 @@ def dedup_trips(projected: DataFrame) -> DataFrame:
     ``row_number() == 1`` over the key is planned as a group limit on both
     sides of one shuffle: each map task first keeps one row per key, so a key
     repeated many times (a hot group of copies) ships one row per task, not
-    all its copies.
+    all its copies.  The pickup date and time follow from the key; as window keys
+    they let date and hour filters pass below the window to the scan.
     """
-    w = Window.partitionBy("trip_id").orderBy(*survivor_order())
+    w = Window.partitionBy("trip_id", "pickup_date", "pickup_at").orderBy(*survivor_order())
     return (
         projected.withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") == 1)
@@ -80,8 +81,3 @@ def dedup_trips(projected: DataFrame) -> DataFrame:
 def stage_trips(raw: DataFrame) -> DataFrame:
     """Clean, type, key and deduplicate raw trips into staged trips."""
     return dedup_trips(project_trips(clean_trips(raw)))
-
-
-def raw_columns(df: DataFrame) -> DataFrame:
-    """The raw trip columns in their declared order."""
-    return df.select(*RAW_COLUMNS)

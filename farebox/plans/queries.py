@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from farebox.operators import analytics, audits, marts, quality
 from farebox.operators import staging as stg
 from farebox.plans import warehouse_jobs as jobs
-from farebox.session import new_work_dir, spread_scan
+from farebox.session import new_work_dir
 from farebox.sources import landing, tables
 from farebox.sources.warehouse import Warehouse
 
@@ -47,7 +47,7 @@ REPLACE_TO = dt.date(2025, 4, 10)
 
 
 def _raw(spark: SparkSession, d: str) -> DataFrame:
-    return spread_scan(tables.read_table(spark, d, tables.TRIPS))
+    return tables.read_table(spark, d, tables.TRIPS)
 
 
 def _zones(spark: SparkSession, d: str) -> DataFrame:
@@ -411,3 +411,33 @@ def read_serving_marts(spark: SparkSession, d: str) -> DataFrame:
     jobs.export_marts(wh, serving).collect()
     absent = new_work_dir(spark, "absent-warehouse")
     return jobs.read_mart(spark, absent, serving, "fct_trip_summary")
+
+
+def repair_stale_dates(spark: SparkSession, d: str) -> DataFrame:
+    """Dates whose summary missed late trips after monthly loads, before and after their repair."""
+    wh = _warehouse(spark, "repair")
+    jobs.replay_monthly(wh, _raw(spark, d), _zones(spark, d))
+    return jobs.repair_stale_dates(wh)
+
+
+def table_row_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Rows of every warehouse table after a load that staging and marts have not followed yet."""
+    wh, raw = _warehouse(spark, "row-counts"), _raw(spark, d)
+    jobs.load_zones(wh, _zones(spark, d))
+    names = sorted(r.source_file for r in raw.select("source_file").distinct().collect())
+    first = [n for n in names if n <= FIRST_RUN_LAST_FILE]
+    jobs.load_raw_rows(wh, _first_run(raw), first)
+    jobs.run_transformations(wh, full_refresh=True)
+    later = [n for n in names if n > FIRST_RUN_LAST_FILE]
+    jobs.load_raw_rows(wh, raw.where(F.col("source_file") > FIRST_RUN_LAST_FILE), later)
+    return jobs.table_sizes(wh, ["raw_trips", "loaded_files", "zones", "staged_trips", "trip_summary", "zone_metrics"])
+
+
+def zone_flows(spark: SparkSession, d: str) -> DataFrame:
+    """Trips, revenue and typical duration between every pair of zones."""
+    return marts.zone_flows(_staged(spark, d), _zones(spark, d))
+
+
+def check_unique_zone_ids(spark: SparkSession, d: str) -> DataFrame:
+    """Zone ids that a new supply of the zone lookup has more than once."""
+    return quality.check_unique(tables.read_table(spark, d, tables.RESUPPLIED_ZONES), "LocationID")

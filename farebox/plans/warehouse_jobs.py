@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox import schemas
+from farebox.functions import money
 from farebox.operators import marts, quality
 from farebox.operators.staging import stage_trips
+from farebox.session import broadcast_if_small, cut_lineage
 from farebox.sources import landing
 from farebox.sources.warehouse import Warehouse
 
@@ -33,11 +35,8 @@ LOOKBACK_DAYS = 7
 def ledger_rows(pending: DataFrame, raw: DataFrame) -> DataFrame:
     """Ledger rows for the pending file names: row count in ``raw`` (0 if none) and load time."""
     names = pending.select("file_name").distinct()
-    counts = (
-        raw.join(names.withColumnRenamed("file_name", "source_file"), "source_file", "left_semi")
-        .groupBy(F.col("source_file").alias("file_name"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    # count first: a join would bring all rows of a file together
+    counts = raw.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("n"))
     return names.join(counts, "file_name", "left").select(
         "file_name",
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("row_count"),
@@ -94,7 +93,7 @@ def staged_file_names(wh: Warehouse) -> list[str]:
 
 def unstaged_raw_rows(raw: DataFrame, staged: DataFrame) -> DataFrame:
     """Raw rows whose file has no staged row yet, compared by file name only."""
-    staged_files = staged.select("source_file").distinct()
+    staged_files = broadcast_if_small(staged.select("source_file").distinct())
     return raw.join(staged_files, "source_file", "left_anti").select(*raw.columns)
 
 
@@ -151,13 +150,30 @@ def refresh_summary(
         return None
     cutoff = latest - dt.timedelta(days=int(days))
     batch = marts.trip_summary(staged.where(F.col("pickup_date") >= F.lit(cutoff)), zones)
-    wh.replace_rows("trip_summary", batch)
+    wh.replace_partitions("trip_summary", batch)
     return cutoff
 
 
 def replace_summary_dates(wh: Warehouse, batch: DataFrame) -> None:
     """Delete-then-insert by pickup date: dates in ``batch`` are replaced by its rows."""
-    wh.replace_rows("trip_summary", batch)
+    wh.replace_partitions("trip_summary", batch)
+
+
+def repair_stale_dates(wh: Warehouse, zones: DataFrame | None = None) -> DataFrame:
+    """Rebuilds the summary of dates whose trips it misses; returns their totals before and after."""
+    zones, staged = wh.read("zones") if zones is None else zones, wh.read("staged_trips")
+
+    def totals(when: str) -> DataFrame:
+        per_date = wh.read("trip_summary").groupBy("pickup_date")
+        return per_date.agg(F.sum("trips").alias(f"trips_{when}"), money.exact_sum(F.col("revenue")).alias(f"revenue_{when}"))
+
+    held = staged.groupBy("pickup_date").agg(F.count(F.lit(1)).alias("held")).join(totals("before"), "pickup_date", "left")
+    stale = cut_lineage(held.fillna(0, ["trips_before", "revenue_before"]).where("held <> trips_before").drop("held"))
+    dates = [r.pickup_date for r in stale.select("pickup_date").collect()]
+    if dates:
+        wh.replace_partitions("trip_summary", marts.trip_summary(staged.where(F.col("pickup_date").isin(dates)), zones))
+    found = stale.join(totals("after"), "pickup_date")
+    return found.select("pickup_date", "trips_before", "trips_after", "revenue_before", "revenue_after")
 
 
 def rebuild_zone_metrics(wh: Warehouse, zones: DataFrame | None = None) -> None:
@@ -259,7 +275,7 @@ def reload_file(wh: Warehouse, rows: DataFrame, file_name: str, zones: DataFrame
     zones = wh.read("zones") if zones is None else zones
     if affected:
         staged = wh.read("staged_trips").where(F.col("pickup_date").isin(affected))
-        wh.replace_rows("trip_summary", marts.trip_summary(staged, zones), affected)
+        wh.replace_keys("trip_summary", marts.trip_summary(staged, zones), affected)
     rebuild_zone_metrics(wh, zones)
 
 

@@ -46,25 +46,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a batch input that yields fewer partitions than the session has cores.
-
-    A Parquet file is split by row group, so a few large-row-group files give
-    a handful of tasks and leave most cores idle through the row-level work
-    before the first shuffle (cleaning, keying).  Only then are the rows
-    spread over ``defaultParallelism`` partitions; an input with at least
-    that many splits, as any large table has, is returned unchanged, so the
-    extra shuffle never happens at scale.  Filters and column pruning still
-    reach the scan below the repartition.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def broadcast_if_small(
     df: DataFrame,
     max_rows: int = BROADCAST_MAX_ROWS,

@@ -6,31 +6,29 @@
 | loaded_files   | file_name      | per-file replace (one ledger row per file)   |
 | zones          | -              | whole                                        |
 | staged_trips   | source_file    | whole, or per-file replace                   |
-| trip_summary   | pickup_month   | whole, or per-date replace (the lookback)    |
+| trip_summary   | pickup_date    | whole, or per-date replace (the lookback)    |
 | zone_metrics   | -              | whole                                        |
 
 Per-key replacement uses Spark's dynamic partition overwrite, set as a
 writer option so the session default stays untouched: only partitions that
 receive rows are replaced, every other partition stays as it is.  Tables are
 read with their declared schema, so an empty or missing partition never
-changes the columns.
+changes the columns.  The raw table also keeps columns that only some landing
+files have.
 
-The trip summary is replaced by pickup date but stored by pickup month, a
-column derived on write and dropped on read: a date folder would hold a few
-hundred rows, and a month folder keeps the file count (and the per-file cost
-of every write) thirty times lower.  Replacing dates rewrites just the months
-they fall in, keeping those months' other dates as stored.
+Rows are dealt out by partition and date before a write, so the number of
+files follows the dates and not the tasks, and a large month still has
+several tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from farebox import schemas
 from farebox.session import cut_lineage
@@ -41,29 +39,17 @@ class TableSpec:
     schema: StructType
     partition: str | None
     sort: tuple[str, ...] = ()
-    # A partition column computed from the row key on write; not part of the schema.
-    derived_partition: Callable[[Column], Column] | None = None
-    # The column rows are replaced by (the partition column unless derived).
-    key: str | None = None
-
-    @property
-    def row_key(self) -> str | None:
-        return self.key or self.partition
-
-
-def month_of(c: Column) -> Column:
-    return F.trunc(c, "month").cast("date")
+    # Keep columns outside the schema, too.
+    extras: bool = False
 
 
 TABLES: dict[str, TableSpec] = {
-    "raw_trips": TableSpec(schemas.RAW, "source_file"),
+    "raw_trips": TableSpec(schemas.RAW, "source_file", extras=True),
     "loaded_files": TableSpec(schemas.LEDGER, "file_name"),
     "zones": TableSpec(schemas.ZONES, None),
     # clustered by date inside each file so date filters skip row groups
     "staged_trips": TableSpec(schemas.STAGED, "source_file", ("pickup_date",)),
-    "trip_summary": TableSpec(
-        schemas.SUMMARY, "pickup_month", ("pickup_date",), derived_partition=month_of, key="pickup_date"
-    ),
+    "trip_summary": TableSpec(schemas.SUMMARY, "pickup_date"),
     "zone_metrics": TableSpec(schemas.ZONE_METRICS, None),
 }
 
@@ -80,45 +66,39 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         """Whether the table has been written (a file-system check, no listing job)."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return self._path_exists(self.path(name))
+
+    def _path_exists(self, path: str) -> bool:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(path))
 
     def empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], TABLES[name].schema)
 
-    def read(self, name: str) -> DataFrame:
-        """The table with its declared schema and column order (empty if never written)."""
-        spec = TABLES[name]
-        schema = spec.schema
-        if spec.derived_partition is not None:
-            schema = StructType(schema.fields + [StructField(spec.partition, DateType())])
-        try:
-            df = self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException:
-            return self.empty(name)
-        return df.select(*[f.name for f in spec.schema.fields])
+    def read(self, name: str, extras: bool = False) -> DataFrame:
+        """The table with its declared schema and column order (empty if never written).
 
-    def _read_partitions(self, name: str, values: list) -> DataFrame:
-        """Stored rows of the given partitions only (the partition filter prunes folders)."""
-        spec = TABLES[name]
-        schema = StructType(spec.schema.fields + [StructField(spec.partition, DateType())])
-        try:
-            df = self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException:
+        ``extras`` adds the further columns that some of its files have.
+        """
+        schema = TABLES[name].schema
+        if not self.exists(name):
             return self.empty(name)
-        return df.where(F.col(spec.partition).isin(values)).select(*[f.name for f in spec.schema.fields])
+        if extras:
+            found = self.spark.read.option("mergeSchema", "true").parquet(self.path(name))
+            more = [c for c in found.columns if c not in schema.names]
+            return found.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], *more)
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
     def _prepared(self, name: str, df: DataFrame) -> DataFrame:
         spec = TABLES[name]
-        df = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
-        if spec.derived_partition is not None:
-            # one task per month: a month of a mart is small and gets one file
-            df = df.withColumn(spec.partition, spec.derived_partition(F.col(spec.row_key)))
-            df = df.repartition(spec.partition)
-        order = ([spec.partition] if spec.partition else []) + list(spec.sort)
-        return df.sortWithinPartitions(*order) if order else df
+        more = [c for c in df.columns if c not in spec.schema.names] if spec.extras else []
+        df = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields], *more)
+        if spec.partition is None:
+            return df
+        if not spec.extras:
+            df = df.hint("rebalance", spec.partition, *spec.sort)
+        return df.sortWithinPartitions(spec.partition, *spec.sort)
 
     def _writer(self, name: str, df: DataFrame):
         spec = TABLES[name]
@@ -131,67 +111,31 @@ class Warehouse:
 
     def replace_partitions(self, name: str, df: DataFrame) -> None:
         """Delete-then-insert by the partition key: partitions present in ``df`` are replaced."""
-        spec = TABLES[name]
-        if spec.partition is None or spec.derived_partition is not None:
-            raise ValueError(f"{name} is not partitioned by a stored column; use replace_rows")
-        self._overwrite_partitions(name, df)
-
-    def _overwrite_partitions(self, name: str, df: DataFrame) -> None:
+        if TABLES[name].partition is None:
+            raise ValueError(f"{name} is not partitioned")
         self._writer(name, df).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path(name))
 
-    def replace_rows(self, name: str, df: DataFrame, keys: list | None = None) -> None:
-        """Delete-then-insert by row key for a table stored by a derived partition.
-
-        Every stored row whose key occurs in ``df`` (or in ``keys``, when given)
-        is replaced by the rows of ``df``; a key in ``keys`` without rows in
-        ``df`` disappears.  Only the partitions those keys fall in are
-        rewritten: their other rows are read back, combined with ``df`` and
-        materialized in the shared checkpoint folder before the overwrite, so
-        the write never reads the files it replaces.  The driver sees only the
-        distinct partition values (months), never rows.
-        """
-        spec = TABLES[name]
-        key, derive = spec.row_key, spec.derived_partition
-        if derive is None:
-            raise ValueError(f"{name} has no derived partition")
-        cols = [f.name for f in spec.schema.fields]
-        df = df.select(*cols)
-        if keys is None:
-            key_rows = df.select(key).distinct()
-        else:
-            key_type = spec.schema[key].dataType
-            key_rows = self.spark.createDataFrame([(k,) for k in keys], StructType([StructField(key, key_type)]))
-        parts = sorted(r[0] for r in key_rows.select(derive(F.col(key))).distinct().collect() if r[0] is not None)
-        if not parts:
-            return
-        kept = self._read_partitions(name, parts).join(key_rows, key, "left_anti")
-        batch = cut_lineage(kept.unionByName(df))
-        present = {r[0] for r in batch.select(derive(F.col(key))).distinct().collect()}
-        if set(parts) <= present:
-            self._overwrite_partitions(name, batch)
-            return
-        # a partition lost all its rows: rewrite the table so that folder goes away
-        others = self.read(name).where(~derive(F.col(key)).isin(parts))
-        self.write_whole(name, cut_lineage(others.unionByName(batch)))
-
     def replace_keys(self, name: str, df: DataFrame, keys: list) -> None:
-        """Replaces exactly the partitions ``keys`` by the rows of ``df``.
+        """Replaces exactly the partitions ``keys`` by the rows of ``df``, which runs once.
 
-        Keys that ``df`` has rows for are replaced partition by partition.  If
-        some key gets no rows (a revision emptied it), the table is rewritten
-        whole from a lineage-free copy of the other partitions plus ``df``, so
-        that key disappears; Spark's own overwrite removes the old files.
+        A key without rows (a revision emptied it) gets an empty partition;
+        the partitions of other keys stay as they are.
         """
-        part = TABLES[name].partition
-        if part is None or TABLES[name].derived_partition is not None:
-            raise ValueError(f"{name} is not partitioned by a stored column; use replace_rows")
-        present = {r[0] for r in df.select(part).distinct().collect()}
-        if set(keys) <= present:
-            self.replace_partitions(name, df)
-            return
-        kept = self.read(name).where(~F.col(part).isin(list(keys)))
-        cols = [f.name for f in TABLES[name].schema.fields]
-        self.write_whole(name, cut_lineage(kept.unionByName(df.select(*cols))))
+        spec, df = TABLES[name], cut_lineage(df)
+        self.replace_partitions(name, df)
+        present = {r[0] for r in df.select(F.col(spec.partition).cast("string")).distinct().collect()}
+        empty = self.empty(name).drop(spec.partition)
+        for key in sorted({str(k) for k in keys} - present):
+            if self._has_partition(name, key):
+                empty.write.mode("overwrite").parquet(self._partition_path(name, key))
+
+    def _partition_path(self, name: str, key: str) -> str:
+        """Folder of a partition; Spark writes special characters of its value as %XX."""
+        value = re.sub(r"[\x00-\x1f\x7f\"#%'*/:=?\\{\[\]^]", lambda c: f"%{ord(c[0]):02X}", key)
+        return f"{self.path(name)}/{TABLES[name].partition}={value}"
+
+    def _has_partition(self, name: str, key: str) -> bool:
+        return self._path_exists(self._partition_path(name, key))
 
     def append(self, name: str, df: DataFrame) -> None:
         self._writer(name, df).mode("append").save(self.path(name))

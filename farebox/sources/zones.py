@@ -9,7 +9,7 @@ from farebox.operators.marts import zone_lookup
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
     """Zones from a CSV file with a header; an empty field is NULL; names kept as written."""
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    df = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').option("multiLine", True).csv(path)
     return zone_lookup(df)
 
 

@@ -11,7 +11,7 @@ from farebox.functions import money
 from farebox.functions import trips as T
 from farebox.operators import staging
 
-from conftest import raw_frame, raw_row, ts
+from trip_rows import raw_frame, raw_row, ts
 
 
 def test_cleaning_rules_reject_null_and_out_of_range(spark):
@@ -134,3 +134,8 @@ def test_double_text_matches_sql_text_forms(spark):
     df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(cases)], "i int, v double")
     got = [r[0] for r in df.orderBy("i").select(double_text(F.col("v"))).collect()]
     assert got == [want for _, want in cases]
+
+
+def test_exact_sum_keeps_all_decimals_and_skips_nan(spark):
+    df = spark.createDataFrame([(1.234,), (0.001,), (float("nan"),), (float("inf"),), (None,)], "v double")
+    assert df.agg(money.exact_sum(F.col("v"))).first()[0] == 1.235

@@ -8,7 +8,7 @@ import pandas as pd
 
 from farebox.operators import marts, staging
 
-from conftest import raw_frame, raw_row, ts, zones_frame
+from trip_rows import raw_frame, raw_row, ts, zones_frame
 
 JAN = "yellow_tripdata_2025-01.parquet"
 FEB = "yellow_tripdata_2025-02.parquet"

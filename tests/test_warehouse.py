@@ -1,4 +1,4 @@
-"""Warehouse tables: per-date replacement in the month-stored summary, the lookback refresh and a reload.
+"""Warehouse tables: per-date replacement in the summary, the lookback refresh and a reload.
 
 Each job's end state is compared with a direct computation over the same small rows.
 """
@@ -16,7 +16,7 @@ from farebox.operators import marts, staging
 from farebox.plans import warehouse_jobs as jobs
 from farebox.sources.warehouse import Warehouse
 
-from conftest import raw_frame, raw_row, ts, zones_frame
+from trip_rows import raw_frame, raw_row, ts, zones_frame
 
 JAN = "yellow_tripdata_2025-01.parquet"
 FEB = "yellow_tripdata_2025-02.parquet"
@@ -37,37 +37,25 @@ def wh(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "wh"))
 
 
-def test_replace_rows_keeps_other_dates_of_the_month(spark, wh):
-    before = [_summary_row(D(2025, 1, 30)), _summary_row(D(2025, 1, 31)), _summary_row(D(2025, 2, 1)),
-              _summary_row(D(2025, 3, 5))]
-    wh.write_whole("trip_summary", spark.createDataFrame(before, schemas.SUMMARY))
-    batch = [_summary_row(D(2025, 1, 31), 9, 10), _summary_row(D(2025, 1, 31), 10, 11),
-             _summary_row(D(2025, 2, 2), 8, 5)]
-    wh.replace_rows("trip_summary", spark.createDataFrame(batch, schemas.SUMMARY))
-    want = [before[0], before[2], before[3]] + batch
-    assert _rows(wh.read("trip_summary")) == sorted(want)
-    # stored by month, read back without the month column
-    assert wh.read("trip_summary").columns == schemas.SUMMARY_COLUMNS
-    folders = sorted(p.name for p in Path(wh.path("trip_summary")).iterdir() if p.name.startswith("pickup_month="))
-    assert folders == ["pickup_month=2025-01-01", "pickup_month=2025-02-01", "pickup_month=2025-03-01"]
-
-
-def test_replace_rows_with_keys_drops_emptied_dates_and_months(spark, wh):
+def test_replacing_dates_leaves_the_files_of_other_dates(spark, wh):
     before = [_summary_row(D(2025, 1, 30)), _summary_row(D(2025, 1, 31)), _summary_row(D(2025, 3, 5))]
     wh.write_whole("trip_summary", spark.createDataFrame(before, schemas.SUMMARY))
-    batch = spark.createDataFrame([_summary_row(D(2025, 1, 30), 7, 3)], schemas.SUMMARY)
-    wh.replace_rows("trip_summary", batch, [D(2025, 1, 30), D(2025, 1, 31), D(2025, 3, 5)])
-    assert _rows(wh.read("trip_summary")) == [_summary_row(D(2025, 1, 30), 7, 3)]
-    # a replace with no keys at all changes nothing
-    wh.replace_rows("trip_summary", spark.createDataFrame([], schemas.SUMMARY))
-    assert wh.read("trip_summary").count() == 1
+    table = Path(wh.path("trip_summary"))
+    files = sorted((table / "pickup_date=2025-01-30").glob("*.parquet"))
+    batch = [_summary_row(D(2025, 1, 31), 9, 10), _summary_row(D(2025, 1, 31), 10, 11), _summary_row(D(2025, 2, 2), 8, 5)]
+    wh.replace_partitions("trip_summary", spark.createDataFrame(batch, schemas.SUMMARY))
+    assert _rows(wh.read("trip_summary")) == sorted([before[0], before[2], *batch])
+    assert sorted((table / "pickup_date=2025-01-30").glob("*.parquet")) == files
+    assert all(len(list(d.glob("*.parquet"))) == 1 for d in table.glob("pickup_date=*"))
 
 
-def test_staged_table_rejects_row_replacement(spark, wh):
-    with pytest.raises(ValueError):
-        wh.replace_rows("staged_trips", spark.createDataFrame([], schemas.STAGED))
-    with pytest.raises(ValueError):
-        wh.replace_partitions("trip_summary", spark.createDataFrame([], schemas.SUMMARY))
+def test_replacing_keys_empties_those_without_rows(spark, wh):
+    before = [_summary_row(D(2025, 1, 30)), _summary_row(D(2025, 1, 31)), _summary_row(D(2025, 3, 5))]
+    wh.write_whole("trip_summary", spark.createDataFrame(before, schemas.SUMMARY))
+    batch = spark.createDataFrame([_summary_row(D(2025, 1, 30), 7, 3)], schemas.SUMMARY)
+    wh.replace_keys("trip_summary", batch, [D(2025, 1, 30), D(2025, 1, 31), D(2030, 1, 1)])
+    assert _rows(wh.read("trip_summary")) == [_summary_row(D(2025, 1, 30), 7, 3), before[2]]
+    assert wh.read("trip_summary").schema.names == schemas.SUMMARY_COLUMNS
 
 
 def _trip(day: str, hour: int, source_file: str, **kw):
@@ -127,15 +115,28 @@ def test_reload_replaces_a_file_everywhere(spark, wh):
     assert ledger == {JAN: 2, FEB: 3}
 
 
-def test_spread_scan_only_spreads_inputs_with_few_splits(spark, tmp_path):
-    from farebox.session import spread_scan
-
-    cores = spark.sparkContext.defaultParallelism
-    path = str(tmp_path / "one_file")
-    spark.range(1000).coalesce(1).write.parquet(path)
-    one = spark.read.parquet(path)
-    spread = spread_scan(one)
-    assert spread.rdd.getNumPartitions() == max(cores, one.rdd.getNumPartitions())
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
-    many = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread_scan(many) is many
+def test_reload_keeps_extra_columns_and_can_empty_a_file(spark, wh):
+    jobs.load_zones(wh, _zones(spark))
+    raw = raw_frame(spark, [_trip("2025-01-05", 8, JAN), _trip("2025-02-03", 8, FEB)])
+    jobs.load_raw_rows(wh, raw, [JAN, FEB])
+    jobs.run_transformations(wh, full_refresh=True)
+    january = sorted(Path(wh.path("staged_trips"), f"source_file={JAN}").glob("*.parquet"))
+    # the republished file has only a refund, which cleaning rejects
+    revised = raw_frame(spark, [_trip("2025-02-03", 8, FEB, total_amount=-5.0)]).drop("source_file").withColumn("revision_seq", F.lit(2))
+    jobs.reload_file(wh, revised, FEB)
+    stored = {r.source_file: r.revision_seq for r in wh.read("raw_trips", extras=True).collect()}
+    assert stored == {JAN: None, FEB: 2}
+    assert [r.source_file for r in wh.read("staged_trips").collect()] == [JAN]
+    assert sorted(Path(wh.path("staged_trips"), f"source_file={JAN}").glob("*.parquet")) == january
+    assert [r.pickup_date for r in wh.read("trip_summary").collect()] == [D(2025, 1, 5)]
+
+
+def test_stale_dates_are_repaired_once(spark, wh):
+    zones = _zones(spark)
+    staged = staging.stage_trips(raw_frame(spark, [_trip("2025-01-05", 8, JAN), _trip("2025-01-05", 9, FEB), _trip("2025-02-03", 8, FEB)]))
+    wh.write_whole("staged_trips", staged)
+    jobs.build_summary(wh, staged.where(F.col("source_file") == JAN), zones)
+    found = [(r.pickup_date, r.trips_before, r.trips_after) for r in jobs.repair_stale_dates(wh, zones).orderBy("pickup_date").collect()]
+    assert found == [(D(2025, 1, 5), 1, 2), (D(2025, 2, 3), 0, 1)]
+    assert _rows(wh.read("trip_summary")) == _rows(marts.trip_summary(staged, zones))
+    assert jobs.repair_stale_dates(wh, zones).count() == 0

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.llm.common import add_text_columns
-from farebox.llm.groups import group_by_links, shared_keys
+from farebox.llm.groups import group_by_links, shared_buckets
 from farebox.llm.words import mix
 from farebox.session import cut_lineage
 
@@ -136,12 +136,12 @@ def group_near_fingerprints(rows: DataFrame, id_col: str = "doc_id", fingerprint
 
     rows = rows.select(F.col(id_col).alias("id"), F.col(fingerprint_col).alias("fingerprint"))
     first = cut_lineage(rows.groupBy("fingerprint").agg(F.min("id").alias("id")))
-    keys = cut_lineage(shared_keys(first.withColumn("bands", F.array(*(band() for _ in range(BANDS))))))
+    members = cut_lineage(shared_buckets(first.withColumn("bands", F.array(*(band() for _ in range(BANDS))))))
 
     def near(pairs: DataFrame) -> DataFrame:
         both = pairs.join(first.toDF("of_a", "a"), "a").join(first.toDF("of_b", "b"), "b")
         return both.where(likeness("of_a", "of_b") >= NEAR).select("a", "b")
 
-    groups = group_by_links(keys, near)
+    groups = group_by_links(members, near)
     found = rows.join(first.withColumnRenamed("id", "first"), "fingerprint").join(groups.toDF("first", "group"), "first", "left")
     return found.select("id", F.coalesce("group", "first").alias("group"))

@@ -13,49 +13,70 @@ from farebox.session import broadcast_if_small, cut_lineage
 PART_LINKS = 500_000
 
 
-def shared_keys(bands: DataFrame, id_col: str = "id", bands_col: str = "bands") -> DataFrame:
-    """``(id, band, key)`` of all band keys that two or more ids have at the same place."""
-    keys = bands.select(F.col(id_col).alias("id"), F.posexplode(bands_col).alias("band", "key"))
-    shared = cut_lineage(keys.groupBy("band", "key").count().where("count > 1").drop("count"))
-    return keys.join(broadcast_if_small(shared), ["band", "key"])
-
-
-def _candidates(keys: DataFrame, groups: DataFrame | None, turn: int, parts: int) -> DataFrame:
-    """Distinct pairs of each member of a bucket with two others, if they aren't in one group yet."""
-    keys = keys.withColumn("group", F.col("id")) if groups is None else keys.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    order = F.xxhash64("id", F.lit(turn), *(["band"] if turn else []))
-    member = F.struct("id", "group")
-    leaders = keys.groupBy("band", "key").agg(
-        F.array(F.min_by(member, order), F.max_by(member, order)).alias("leaders"), (F.min("group") < F.max("group")).alias("open")
-    )
-    leaders = leaders.where("open").drop("open").coalesce(parts)  # all others are in one group by now
-    pairs = keys.join(leaders, ["band", "key"]).select("id", "group", F.explode("leaders").alias("leader")).where("group <> leader.group")
-    return pairs.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
-
-
-def group_by_links(keys: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def shared_buckets(bands: DataFrame, id_col: str = "id", bands_col: str = "bands") -> DataFrame:
+    """``(id, buckets)``: for each id the band keys that others have at the same place, the most common first.
+
+    Ids that share no key are left out.
+    """
+    keys = bands.select(F.col(id_col).alias("id"), F.posexplode(bands_col).alias("band", "key")).select("id", F.xxhash64("band", "key").alias("bucket"))
+    shared = cut_lineage(keys.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    met = keys.join(broadcast_if_small(shared), "bucket").groupBy("id").agg(F.collect_list(F.struct("size", "bucket")).alias("found"))
+    return met.select("id", F.sort_array("found", asc=False)["bucket"].alias("buckets"))
+
+
+def _speakers(rows: DataFrame) -> DataFrame:
+    """One row for each group in a bucket, with its size there and two members that speak for it.
+
+    Ids are mixed with the bucket, so that a group has other speakers in each of its buckets.
+    """
+    return rows.groupBy("bucket", "group").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("size").alias("size"))
+
+
+def _candidates(speakers: DataFrame, turn: int) -> DataFrame:
+    """Distinct pairs of the speakers of each group with those of up to three other groups of a bucket."""
+    speaker, order = F.struct("group", "low", "high"), F.xxhash64("group", F.lit(turn))
+    chosen = [F.max_by(speaker, F.struct("size", order))] + [F.min_by(speaker, order), F.max_by(speaker, order)] * (turn > 0)
+    leaders = speakers.groupBy("bucket").agg(F.array(*chosen).alias("leaders"), (F.min("group") < F.max("group")).alias("open"))
+    met = speakers.join(leaders.where("open").drop("open"), "bucket").select("*", F.explode(F.array_distinct("leaders")).alias("leader")).where("group <> leader.group")
+    ends = [(F.col(x).bitwiseXOR(F.col("bucket")), F.col(f"leader.{y}").bitwiseXOR(F.col("bucket"))) for x in ("low", "high") for y in ("low", "high")]
+    pairs = F.array_distinct(F.array(*(F.struct(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")) for x, y in ends)))
+    return met.select(F.inline(pairs)).distinct()
+
+
+def group_by_links(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Groups, as ``(id, group)``, of ids that ``confirm`` links; ids without a link are left out.
 
-    In each round every bucket of equal keys compares its members with two of them, so the pairs of
-    a round grow with the members.  Pairs that are in one group by then are skipped, and the next
-    round picks other members, until a round finds no new link.
+    ``members`` are those of ``shared_buckets``.  First each id meets one other in its most common
+    bucket, which joins most of a large group.  Then the groups of every bucket meet through a few
+    speakers, so the pairs grow with the groups that are left, not with their members.  Further
+    rounds follow, with other groups in the lead, until one finds no new link.
     """
-    groups, turn, parts = None, 0, keys.count() // PART_LINKS + 1
-    keys = keys.coalesce(parts)
+    groups, speakers, turn, parts = None, None, 0, members.count() // PART_LINKS + 1
     while True:
-        links = cut_lineage(confirm(cut_lineage(_candidates(keys, groups, turn, parts).coalesce(parts))).coalesce(parts))
-        if links.isEmpty():
+        if turn < 2:
+            rows = members if groups is None else members.join(broadcast_if_small(groups), "id", "left")
+            rows = rows.select("id", (F.col("id") if groups is None else F.coalesce("group", "id")).alias("group"), F.explode(F.slice("buckets", 1, 1) if turn == 0 else "buckets").alias("bucket"))
+            mixed = F.col("id").bitwiseXOR(F.col("bucket"))
+            rows = rows.select("bucket", "group", mixed.alias("low"), mixed.alias("high"), F.lit(1).alias("size"))
+        elif groups is not None:
+            rows = speakers.join(broadcast_if_small(groups.toDF("group", "to")), "group", "left").withColumn("group", F.coalesce("to", "group"))
+        speakers = cut_lineage(_speakers(rows).coalesce(parts))
+        links = cut_lineage(confirm(cut_lineage(_candidates(speakers, turn).coalesce(parts))).coalesce(parts))
+        if not links.isEmpty():
+            groups = link_groups(links) if groups is None else _join_groups(groups, links, parts)
+        elif turn:
             break
-        if groups is None:
-            groups = link_groups(links)
-        else:  # only the groups that the new links join change
-            old = groups.toDF("x", "g")
-            ends = links.join(old.toDF("a", "ga"), "a", "left").join(old.toDF("b", "gb"), "b", "left")
-            joined = link_groups(ends.select(F.coalesce("ga", "a").alias("a"), F.coalesce("gb", "b").alias("b"))).toDF("g", "to")
-            moved = old.join(joined, "g", "left").select(F.col("x").alias("id"), F.coalesce("to", "g").alias("group"))
-            groups = cut_lineage(moved.union(joined).distinct().coalesce(parts))
         turn += 1
-    return groups if groups is not None else keys.select("id", F.col("id").alias("group")).limit(0)
+    return groups if groups is not None else members.select("id", F.col("id").alias("group")).limit(0)
+
+
+def _join_groups(groups: DataFrame, links: DataFrame, parts: int) -> DataFrame:
+    """The groups after new links; only those that the links join change."""
+    old = groups.toDF("x", "g")
+    ends = links.join(old.toDF("a", "ga"), "a", "left").join(old.toDF("b", "gb"), "b", "left")
+    joined = link_groups(ends.select(F.coalesce("ga", "a").alias("a"), F.coalesce("gb", "b").alias("b"))).toDF("g", "to")
+    moved = old.join(joined, "g", "left").select(F.col("x").alias("id"), F.coalesce("to", "g").alias("group"))
+    return cut_lineage(moved.union(joined).distinct().coalesce(parts))
 
 
 def link_groups(links: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.llm.common import add_text_columns
-from farebox.llm.groups import group_by_links, shared_keys
+from farebox.llm.groups import group_by_links, shared_buckets
 from farebox.llm.words import mix, shingle_hashes
 from farebox.session import broadcast_if_small, cut_lineage
 
@@ -117,10 +117,10 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     signed = add_bands(rows.withColumn("digest", F.unhex(F.md5(F.col("text").cast("binary")))), "text", "bands").drop("text")
     signed = cut_lineage(signed)
     texts = signed.where("digest is not null").groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
-    keys = cut_lineage(shared_keys(texts))
-    wanted = broadcast_if_small(keys.select("id").distinct())
+    members = cut_lineage(shared_buckets(texts))
+    wanted = broadcast_if_small(members.select("id"))
     profiles = cut_lineage(_add_profiles(rows.where("text is not null").join(wanted, "id", "left_semi").dropDuplicates(["id"])))
     copies = signed.join(texts.select("digest", F.col("id").alias("first_id")), "digest", "left").select("id", F.coalesce("first_id", "id").alias("first_id"))
-    groups = group_by_links(keys, lambda pairs: _similar(pairs, profiles)).toDF("first_id", "linked")
+    groups = group_by_links(members, lambda pairs: _similar(pairs, profiles)).toDF("first_id", "linked")
     found = copies.join(groups, "first_id", "left").select("id", F.coalesce("linked", "first_id").alias("group"))
     return found.select(F.nullif("id", F.lit(NO_ID)).alias(id_col), F.nullif("group", F.lit(NO_ID)).alias("group_id"))

@@ -11,8 +11,8 @@ from farebox.session import broadcast_if_small, cut_lineage
 
 #: Links in one partition. Links are few next to the rows that they are from, so they take fewer tasks.
 PART_LINKS = 500_000
-#: Buckets of each id, from the most common one on, in which the first rounds look: first place and number.
-FIRST_BUCKETS = [(1, 3), (4, 4)]
+#: Buckets of each id, the most common ones, in which the first round looks.
+FIRST_BUCKETS = 7
 
 
 def shared_buckets(bands: DataFrame, id_col: str = "id", bands_col: str = "bands") -> DataFrame:
@@ -37,7 +37,7 @@ def _speakers(rows: DataFrame) -> DataFrame:
 def _candidates(speakers: DataFrame, turn: int) -> DataFrame:
     """Distinct pairs of the speakers of each group with those of up to three other groups of a bucket."""
     speaker, order = F.struct("group", "low", "high"), F.xxhash64("group", F.lit(turn))
-    chosen = [F.max_by(speaker, F.struct("size", order))] + [F.min_by(speaker, order), F.max_by(speaker, order)] * (turn >= len(FIRST_BUCKETS))
+    chosen = [F.max_by(speaker, F.struct("size", order))] + [F.min_by(speaker, order), F.max_by(speaker, order)] * (turn > 0)
     leaders = speakers.groupBy("bucket").agg(F.array(*chosen).alias("leaders"), (F.min("group") < F.max("group")).alias("open"))
     met = speakers.join(leaders.where("open").drop("open"), "bucket").select("*", F.explode(F.array_distinct("leaders")).alias("leader")).where("group <> leader.group")
     ends = [(F.col(x).bitwiseXOR(F.col("bucket")), F.col(f"leader.{y}").bitwiseXOR(F.col("bucket"))) for x in ("low", "high") for y in ("low", "high")]
@@ -48,15 +48,15 @@ def _candidates(speakers: DataFrame, turn: int) -> DataFrame:
 def group_by_links(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Groups, as ``(id, group)``, of ids that ``confirm`` links; ids without a link are left out.
 
-    ``members`` are those of ``shared_buckets``.  The first rounds compare each id with the largest
-    group of a few common buckets, which joins most of a large group.  Then the groups of every
+    ``members`` are those of ``shared_buckets``.  The first round compares each id with one
+    member of a few common buckets, which joins most of a large group.  Then the groups of every
     bucket meet through a few speakers, so the pairs grow with the groups that are left, not with
     their members.  Further rounds follow, with other groups in the lead, until one finds no new link.
     """
     groups, speakers, turn, parts = None, None, 0, members.count() // PART_LINKS + 1
     while True:
-        if turn <= len(FIRST_BUCKETS):
-            buckets = F.slice("buckets", *FIRST_BUCKETS[turn]) if turn < len(FIRST_BUCKETS) else F.col("buckets")
+        if turn < 2:
+            buckets = F.slice("buckets", 1, FIRST_BUCKETS) if turn == 0 else F.col("buckets")
             rows = members if groups is None else members.join(broadcast_if_small(groups), "id", "left")
             rows = rows.select("id", (F.col("id") if groups is None else F.coalesce("group", "id")).alias("group"), F.explode(buckets).alias("bucket"))
             mixed = F.col("id").bitwiseXOR(F.col("bucket"))
@@ -67,7 +67,7 @@ def group_by_links(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]
         links = cut_lineage(confirm(cut_lineage(_candidates(speakers, turn).coalesce(parts))).coalesce(parts))
         if not links.isEmpty():
             groups = link_groups(links) if groups is None else _join_groups(groups, links, parts)
-        elif turn >= len(FIRST_BUCKETS):
+        elif turn:
             break
         turn += 1
     return groups if groups is not None else members.select("id", F.col("id").alias("group")).limit(0)

@@ -34,6 +34,8 @@ from farebox.sources.warehouse import Warehouse
 
 # Keep every taken file in the source log: monthly files can be weeks apart.
 MAX_FILE_AGE = "36500d"
+# Files in one micro-batch, so that a backlog is worked off in bounded steps.
+MAX_FILES = 200
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -50,15 +52,43 @@ def stream_landing_files(
     source = (
         spark.readStream.schema(schemas.LANDING)
         .option("maxFileAge", MAX_FILE_AGE)
+        .option("maxFilesPerTrigger", MAX_FILES)
         .parquet(f"{landing_dir.rstrip('/')}/{pattern}")
     )
     tagged = source.select(*schemas.LANDING_COLUMNS, F.col("_metadata.file_name").alias("source_file"))
     _run(tagged.writeStream.format("parquet").partitionBy("source_file").option("path", raw_dir), checkpoint)
 
 
+def stream_file_ledger(spark: SparkSession, landing_dir: str, ledger_dir: str, checkpoint: str, pattern: str = landing.TRIP_FILE_GLOB) -> None:
+    """Records every landing file that the stream takes: its micro-batch, rows and time.
+
+    Each micro-batch replaces its own folder of the ledger, so a batch that is retried is recorded
+    once.  Files are counted before anything is cleaned.  A file without rows gets no ledger row.
+    """
+    source = (
+        spark.readStream.schema(schemas.LANDING)
+        .option("maxFileAge", MAX_FILE_AGE)
+        .option("maxFilesPerTrigger", MAX_FILES)
+        .parquet(f"{landing_dir.rstrip('/')}/{pattern}")
+    )
+    names = source.select(F.col("_metadata.file_name").alias("file_name"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("file_name").agg(F.count("*").alias("row_count"))
+        counts.withColumn("loaded_at", F.current_timestamp()).coalesce(1).write.mode("overwrite").parquet(f"{ledger_dir}/batch_id={batch_id}")
+
+    _run(names.writeStream.foreachBatch(write_batch), checkpoint)
+
+
+def read_file_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """One row per file that the stream has taken."""
+    rows = spark.read.schema("file_name string, row_count bigint, loaded_at timestamp, batch_id bigint").parquet(ledger_dir)
+    return rows.select("batch_id", "file_name", "row_count", "loaded_at")
+
+
 def read_stream_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """A warehouse table folder read as a stream of newly written files."""
-    return spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE).parquet(path)
+    return spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE).option("maxFilesPerTrigger", MAX_FILES).parquet(path)
 
 
 def stream_stage(spark: SparkSession, wh: Warehouse, checkpoint: str) -> None:

@@ -11,6 +11,7 @@ every part of a text is equally likely to be seen.  Documents with few different
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -122,6 +123,12 @@ def as_hex(fingerprint: str) -> F.Column:
     return F.lower(F.concat(*(F.lpad(F.hex(F.col(fingerprint)[k]), 16, "0") for k in range(BITS // 64))))
 
 
+def _alike(numbers: np.ndarray, starts: np.ndarray) -> Callable[[int], np.ndarray]:
+    """Compares one fingerprint with all."""
+    rows = numbers.reshape(len(starts) - 1, BITS // 64)
+    return lambda x: 1 - np.bitwise_count((rows ^ rows[x]).view(np.uint64)).sum(axis=1) * 2.0 / BITS >= NEAR
+
+
 def group_near_fingerprints(rows: DataFrame, id_col: str = "doc_id", fingerprint_col: str = "fingerprint") -> DataFrame:
     """Groups, as ``(id, group)``, of all ids; equal fingerprints are always in one group.
 
@@ -142,6 +149,7 @@ def group_near_fingerprints(rows: DataFrame, id_col: str = "doc_id", fingerprint
         both = pairs.join(first.toDF("of_a", "a"), "a").join(first.toDF("of_b", "b"), "b")
         return both.where(likeness("of_a", "of_b") >= NEAR).select("a", "b")
 
-    groups = group_by_links(members, near)
+    profiles = first.join(members.select("id"), "id", "left_semi").select("id", F.col("fingerprint").alias("profile"))
+    groups = group_by_links(members, near, profiles, _alike)
     found = rows.join(first.withColumnRenamed("id", "first"), "fingerprint").join(groups.toDF("first", "group"), "first", "left")
     return found.select("id", F.coalesce("group", "first").alias("group"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,12 @@ from farebox.session import broadcast_if_small, cut_lineage
 PART_LINKS = 500_000
 #: Buckets of each id, the most common ones, in which the first round looks.
 FIRST_BUCKETS = 7
+#: Numbers in the profiles of a block of members, which bounds the memory of a task; each member counts as so many more.
+BLOCK_SIZE, MEMBER_SIZE = 500_000, 500
+
+#: Takes the profiles of several members, as all their numbers and the place where each begins, and
+#: gives a function from the number of a member to a mask of those that are similar to it.
+Alike = Callable[[np.ndarray, np.ndarray], Callable[[int], np.ndarray]]
 
 
 def shared_buckets(bands: DataFrame, id_col: str = "id", bands_col: str = "bands") -> DataFrame:
@@ -26,50 +34,61 @@ def shared_buckets(bands: DataFrame, id_col: str = "id", bands_col: str = "bands
     return met.select("id", F.sort_array("found", asc=False)["bucket"].alias("buckets"))
 
 
-def _speakers(rows: DataFrame) -> DataFrame:
-    """One row for each group in a bucket, with its size there and two members that speak for it.
-
-    Ids are mixed with the bucket, so that a group has other speakers in each of its buckets.
-    """
-    return rows.groupBy("bucket", "group").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("size").alias("size"))
-
+def _first_pairs(members: DataFrame) -> DataFrame:
+    """Distinct pairs of each id with one member of each of its most common buckets."""
+    rows = members.select("id", F.explode(F.slice("buckets", 1, FIRST_BUCKETS)).alias("bucket"))
+    leaders = rows.groupBy("bucket").agg(F.max_by("id", F.xxhash64("id")).alias("leader"))
+    met = rows.join(broadcast_if_small(leaders), "bucket").where("id <> leader")
+    return met.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
 
-def _candidates(speakers: DataFrame, turn: int) -> DataFrame:
-    """Distinct pairs of the speakers of each group with those of up to three other groups of a bucket."""
-    speaker, order = F.struct("group", "low", "high"), F.xxhash64("group", F.lit(turn))
-    chosen = [F.max_by(speaker, F.struct("size", order))] + [F.min_by(speaker, order), F.max_by(speaker, order)] * (turn > 0)
-    leaders = speakers.groupBy("bucket").agg(F.array(*chosen).alias("leaders"), (F.min("group") < F.max("group")).alias("open"))
-    met = speakers.join(leaders.where("open").drop("open"), "bucket").select("*", F.explode(F.array_distinct("leaders")).alias("leader")).where("group <> leader.group")
-    ends = [(F.col(x).bitwiseXOR(F.col("bucket")), F.col(f"leader.{y}").bitwiseXOR(F.col("bucket"))) for x in ("low", "high") for y in ("low", "high")]
-    pairs = F.array_distinct(F.array(*(F.struct(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")) for x, y in ends)))
-    return met.select(F.inline(pairs)).distinct()
 
+def _links_apart(members: DataFrame, groups: DataFrame | None, profiles: DataFrame, alike: Alike) -> DataFrame:
+    """Links ``(a, b)`` between groups that have similar members in one bucket, by a look at all such members.
 
-def group_by_links(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Groups, as ``(id, group)``, of ids that ``confirm`` links; ids without a link are left out.
-
-    ``members`` are those of ``shared_buckets``.  The first round compares each id with one
-    member of a few common buckets, which joins most of a large group.  Then the groups of every
-    bucket meet through a few speakers, so the pairs grow with the groups that are left, not with
-    their members.  Further rounds follow, with other groups in the lead, until one finds no new link.
+    A bucket is dealt into blocks of bounded size, and every two blocks meet in one cell.  Of the
+    links in a cell only as many are given as join its groups.
     """
-    groups, speakers, turn, parts = None, None, 0, members.count() // PART_LINKS + 1
-    while True:
-        if turn < 2:
-            buckets = F.slice("buckets", 1, FIRST_BUCKETS) if turn == 0 else F.col("buckets")
-            rows = members if groups is None else members.join(broadcast_if_small(groups), "id", "left")
-            rows = rows.select("id", (F.col("id") if groups is None else F.coalesce("group", "id")).alias("group"), F.explode(buckets).alias("bucket"))
-            mixed = F.col("id").bitwiseXOR(F.col("bucket"))
-            rows = rows.select("bucket", "group", mixed.alias("low"), mixed.alias("high"), F.lit(1).alias("size"))
-        elif groups is not None:
-            rows = speakers.join(broadcast_if_small(groups.toDF("group", "to")), "group", "left").withColumn("group", F.coalesce("to", "group"))
-        speakers = cut_lineage(_speakers(rows).coalesce(parts))
-        links = cut_lineage(confirm(cut_lineage(_candidates(speakers, turn).coalesce(parts))).coalesce(parts))
-        if not links.isEmpty():
-            groups = link_groups(links) if groups is None else _join_groups(groups, links, parts)
-        elif turn:
-            break
-        turn += 1
+    known = members.select("id", F.col("id").alias("group"), "buckets")
+    if groups is not None:
+        known = members.join(broadcast_if_small(groups), "id", "left").select("id", F.coalesce("group", "id").alias("group"), "buckets")
+    sized = known.join(broadcast_if_small(profiles.select("id", (F.size("profile") + MEMBER_SIZE).cast("long").alias("size"))), "id")
+    rows = cut_lineage(sized.select("id", "group", "size", F.explode("buckets").alias("bucket")))
+    apart = rows.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("apart"), F.ceil(F.sum("size") / BLOCK_SIZE).alias("blocks")).where("apart")
+    own, other = F.pmod(F.xxhash64("id"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    dealt = rows.join(broadcast_if_small(apart), "bucket").select("id", "group", "bucket", "blocks", own.alias("own"), other.alias("other")).where("own <> other or blocks = 1")
+    cells = dealt.select("id", "group", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
+
+    def compare(cell: pa.Table) -> pa.Table:
+        names, group, sizes = np.unique(cell["group"].to_numpy(), return_inverse=True, return_counts=True)
+        profile = cell["profile"].combine_chunks()
+        links, joined = [], np.arange(len(names))
+        if len(names) > 1:
+            like = alike(profile.flatten().to_numpy(), np.append(0, np.cumsum(profile.value_lengths().to_numpy())))
+            # Of two members in different groups, one at least is outside the largest group.
+            for x in np.flatnonzero(group != sizes.argmax()):
+                found = np.unique(joined[group[like(x)]])
+                if len(found) > 1:
+                    links += [(names[found[0]], names[g]) for g in found[1:]]
+                    joined[np.isin(joined, found)] = found[0]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return cells.join(profiles, "id").groupBy("cell").applyInArrow(compare, "a long, b long").distinct()
+
+
+def group_by_links(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], profiles: DataFrame, alike: Alike) -> DataFrame:
+    """Groups, as ``(id, group)``, of all ids that share a bucket and are similar; ids without a link are left out.
+
+    ``members`` are those of ``shared_buckets``, and ``profiles`` has an array ``profile`` for each.
+    First ``confirm`` picks the similar ones of a few pairs, which joins most of a large group.
+    Then all members of a bucket that are still in different groups are compared by ``alike``, so
+    that no link within a bucket is lost.
+    """
+    parts = members.count() // PART_LINKS + 1
+    links = cut_lineage(confirm(cut_lineage(_first_pairs(members).coalesce(parts))).coalesce(parts))
+    groups = None if links.isEmpty() else link_groups(links)
+    links = cut_lineage(_links_apart(members, groups, profiles, alike).coalesce(parts))
+    if not links.isEmpty():
+        groups = link_groups(links) if groups is None else _join_groups(groups, links, parts)
     return groups if groups is not None else members.select("id", F.col("id").alias("group")).limit(0)
 
 

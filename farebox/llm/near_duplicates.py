@@ -11,6 +11,8 @@ similarity of at least ``SIMILARITY``.  Linked documents form groups.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -105,6 +107,20 @@ def _similar(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     return with_both(likely, "shingles").where(both >= SIMILARITY * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
 
 
+def _alike(shingles: np.ndarray, starts: np.ndarray) -> Callable[[int], np.ndarray]:
+    """Compares the shingle set of one text with those of all."""
+    distinct, codes = np.unique(shingles, return_inverse=True)
+    sizes = np.diff(starts)
+
+    def like(x: int) -> np.ndarray:
+        own = np.zeros(len(distinct), bool)
+        own[codes[starts[x] : starts[x + 1]]] = True
+        both = np.diff(np.append(0, np.cumsum(own[codes]))[starts])
+        return both >= SIMILARITY * (sizes + sizes[x] - both)
+
+    return like
+
+
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id and ``group_id``, the smallest id of its group of near duplicates.
 
@@ -121,6 +137,6 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     wanted = broadcast_if_small(members.select("id"))
     profiles = cut_lineage(_add_profiles(rows.where("text is not null").join(wanted, "id", "left_semi").dropDuplicates(["id"])))
     copies = signed.join(texts.select("digest", F.col("id").alias("first_id")), "digest", "left").select("id", F.coalesce("first_id", "id").alias("first_id"))
-    groups = group_by_links(members, lambda pairs: _similar(pairs, profiles)).toDF("first_id", "linked")
+    groups = group_by_links(members, lambda pairs: _similar(pairs, profiles), profiles.select("id", F.col("shingles").alias("profile")), _alike).toDF("first_id", "linked")
     found = copies.join(groups, "first_id", "left").select("id", F.coalesce("linked", "first_id").alias("group"))
     return found.select(F.nullif("id", F.lit(NO_ID)).alias(id_col), F.nullif("group", F.lit(NO_ID)).alias("group_id"))

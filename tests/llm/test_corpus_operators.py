@@ -76,6 +76,30 @@ def test_near_duplicates_form_groups(spark):
     assert group_near_duplicates(no_documents(spark)).count() == 0
 
 
+def test_no_near_duplicate_is_lost_in_a_large_family(spark):
+    rng, base = random.Random(4), sentence(1, 400).split()
+    texts = []
+    for family in range(40):  # each has a changed part of its own, and its members differ a little
+        at, changed = rng.randrange(300), sentence(100 + family, rng.randint(30, 60)).split()
+        own = base[:at] + changed + base[at + len(changed) :]
+        for _ in range(4):
+            text = list(own)
+            for _ in range(rng.randint(2, 6)):
+                text[rng.randrange(400)] = f"x{rng.randrange(10**9)}"
+            texts.append(text)
+    sets = [{tuple(t[i : i + 5]) for i in range(396)} for t in texts]
+    group = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if group[a] != group[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = dict(tuple(r) for r in group_near_duplicates(docs).collect())
+    assert len(set(group)) > 5
+    assert [found[i] for i in range(len(texts))] == group
+
+
 def test_links_become_groups(spark):
     chain = [(k, k + 1) for k in range(10, 30)] + [(5, 20), (40, 41), (42, 41), (7, 7)]
     found = dict(tuple(r) for r in link_groups(spark.createDataFrame(chain, "a long, b long")).collect())

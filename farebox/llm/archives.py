@@ -82,10 +82,10 @@ def read_record(raw: bytes) -> dict:
 
 
 def _originals(pages: DataFrame) -> DataFrame:
-    """For each page whose payload a page with a larger id has, too, the largest such id."""
-    digests = pages.where(F.octet_length("payload") >= REVISIT_BYTES).select("page_id", F.sha1("payload").alias("digest"))
+    """For each page and payload that a page with a larger id has, too, the largest such id."""
+    digests = pages.where(F.octet_length("payload") >= REVISIT_BYTES).select("page_id", "digest")
     largest = digests.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return digests.join(largest, "digest").where("page_id < original").select("page_id", "original").distinct()
+    return digests.join(largest, "digest").where("page_id < original").select("page_id", "digest", "original").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:00Z") -> None:
@@ -96,7 +96,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
     """
     rows = pages.select(
         F.coalesce(F.col("page_id").cast("long"), F.lit(NO_ID)).alias("page_id"), F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).cast("binary").alias("payload")
-    )
+    ).withColumn("digest", F.sha1("payload"))
     revisits = broadcast_if_small(cut_lineage(_originals(rows)))
 
     def write(batches):
@@ -120,7 +120,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
             yield close()
 
     schema = pa.schema([("key", pa.string()), ("page_id", pa.int64()), ("file", pa.string()), ("start", pa.int64()), ("size", pa.int64())])
-    lines = cut_lineage(rows.join(revisits, "page_id", "left").mapInArrow(write, "key string, page_id long, file string, start long, size long"))
+    lines = cut_lineage(rows.join(revisits, ["page_id", "digest"], "left").drop("digest").mapInArrow(write, "key string, page_id long, file string, start long, size long"))
 
     def index(batches):
         for batch in batches:

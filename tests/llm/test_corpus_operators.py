@@ -138,6 +138,16 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert index.captures("http://none.example/") == []
 
 
+def test_pages_with_one_id_keep_their_payloads(spark, tmp_path):
+    pages = [letter * 2000 for letter in "abc"]  # made up
+    rows = [(None, pages[0]), (None, pages[1]), (None, pages[2]), (1, pages[0]), (2, pages[1])]
+    folder = str(tmp_path / "pages")
+    write_archives(spark.createDataFrame(rows, "page_id long, html string").selectExpr("page_id", "'http://a.example/' url", "html"), folder)
+    found = [(r["page_id"] or 0, r["payload_digest"], r["refers_to"] or 0) for r in read_archives(spark, folder).collect()]
+    a, b, c = (hashlib.sha1(p.encode()).hexdigest() for p in pages)
+    assert sorted(found) == sorted([(0, a, 1), (0, b, 2), (0, c, 0), (1, a, 0), (2, b, 0)])
+
+
 def test_chat_windows_give_back_every_turn(spark):
     rng = random.Random(1)  # made-up turns with control strings
     for _ in range(500):

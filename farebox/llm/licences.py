@@ -1,14 +1,13 @@
-"""Licence notices in documents, found by conditional compression.
+"""Licence notices in documents, found by words and confirmed by conditional compression.
 
-Lines that speak of licences are candidate blocks.  Each is compressed alone and with every known
-wording as a zstandard dictionary; wordings are ranked by how much smaller the block gets.  The
-best ones are compared word by word, and a notice counts only if no word of its wording is missing.
+A notice is a place where all words of a known wording follow each other, perhaps with a few others
+between them; line ends and comment marks don't matter.  The place is compressed alone and with the
+wording as a zstandard dictionary, and it counts only if the wording makes it notably smaller.
 """
 
 from __future__ import annotations
 
 import re
-from difflib import SequenceMatcher
 from functools import lru_cache
 
 import pyarrow as pa
@@ -37,12 +36,12 @@ WORDINGS = {
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
 }
 
-#: How much smaller a wording must make a block, as a share of the block alone, and how many are compared by words.
-MIN_GAIN, COMPARED = 0.15, 4
-#: Lines are cut into blocks of so many characters that overlap by half, since notices can stand in long lines.
-BLOCK_CHARS = 600
+#: How much smaller a wording must make a notice, as a share of the notice alone.
+MIN_GAIN = 0.15
+#: Characters that a notice can have at most.
+NOTICE_CHARS = 600
 
-_CUE = re.compile(r"licen[cs]e|permission|public domain|copyright", re.IGNORECASE)
+_CUE = re.compile(r"licen[cs]e|permission|public\W+domain|copyright", re.IGNORECASE)
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 
 NOTICES = T.ArrayType(T.StructType([T.StructField("licence", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()), T.StructField("gain", T.DoubleType()), T.StructField("other_words", T.IntegerType())]))
@@ -56,45 +55,49 @@ def _compressor(sample: bytes | None) -> zstandard.ZstdCompressor:
 
 @lru_cache(maxsize=1)
 def _wordings() -> tuple[zstandard.ZstdCompressor, list[tuple[str, list[str], zstandard.ZstdCompressor]]]:
-    known = [(licence, text.lower()) for licence, texts in WORDINGS.items() for text in texts]
-    return _compressor(None), [(licence, _WORD.findall(text), _compressor(text.encode())) for licence, text in known]
-
-
-def _blocks(text: str):
-    """Start and text of each candidate block."""
-    seen = -1
-    for cue in _CUE.finditer(text):
-        start = max(text.rfind("\n", 0, cue.start()) + 1, cue.start() - BLOCK_CHARS // 2)
-        end = text.find("\n", cue.end())
-        end = min(len(text) if end < 0 else end, cue.end() + BLOCK_CHARS // 2)
-        if cue.start() >= seen:
-            yield start, text[start:end]
-            seen = end
+    known = [(licence, _WORD.findall(text.lower())) for licence, texts in WORDINGS.items() for text in texts]
+    return _compressor(None), [(licence, words, _compressor(" ".join(words).encode())) for licence, words in known]
+
+
+def _places(own: list[str], words: list[str]):
+    """First and last place of the words in their order, from each place where they can begin."""
+    first = -1
+    try:
+        while True:
+            first = last = own.index(words[0], first + 1)
+            try:
+                for word in words[1:]:
+                    last = own.index(word, last + 1, first + NOTICE_CHARS // 2)
+            except ValueError:
+                continue  # a word is missing here
+            yield first, last
+    except ValueError:
+        return
 
 
 def find_notices(text: str) -> list[dict]:
-    """Licence, place, gain and number of differing words of each notice in a text."""
-    found, (alone, wordings) = [], _wordings()
-    for start, block in _blocks(text):
-        raw = block.lower().encode()
-        size = len(alone.compress(raw))
-        gains = sorted(((1 - len(c.compress(raw)) / size, licence, words) for licence, words, c in wordings), key=lambda x: -x[0])
-        places = list(_WORD.finditer(block))
-        own = [m[0].lower() for m in places]
-        best = None
-        for gain, licence, words in gains[:COMPARED]:
-            if gain < MIN_GAIN:
-                break
-            same = [m for m in SequenceMatcher(None, own, words, autojunk=False).get_matching_blocks() if m.size]
-            if sum(m.size for m in same) < len(words):
-                continue  # a word of the wording is missing
-            first, last = same[0].a, same[-1].a + same[-1].size
-            notice = {"licence": licence, "start": start + places[first].start(), "end": start + places[last - 1].end(), "gain": gain, "other_words": last - first - len(words)}
-            if best is None or (notice["other_words"], -gain) < (best["other_words"], -best["gain"]):
-                best = notice
-        if best:
-            found.append(best)
-    return found
+    """Licence, place, gain and number of other words of each notice in a text, in their order.
+
+    Of the wordings that end at the same word the one with the fewest other words counts.
+    """
+    if not _CUE.search(text):
+        return []
+    spans = [m.span() for m in _WORD.finditer(text)]
+    own = [text[a:b].lower() for a, b in spans]
+    (alone, wordings), present, best = _wordings(), set(own), {}
+    for licence, words, compressor in wordings:
+        if not present.issuperset(words):
+            continue
+        for first, last in _places(own, words):
+            start, end = spans[first][0], spans[last][1]
+            if end - start > NOTICE_CHARS:
+                continue
+            raw = " ".join(own[first : last + 1]).encode()
+            gain = 1 - len(compressor.compress(raw)) / len(alone.compress(raw))
+            notice = {"licence": licence, "start": start, "end": end, "gain": gain, "other_words": last + 1 - first - len(words)}
+            if gain >= MIN_GAIN and (last not in best or (notice["other_words"], -gain) < (best[last]["other_words"], -best[last]["gain"])):
+                best[last] = notice
+    return [best[last] for last in sorted(best)]
 
 
 def add_licence_notices(docs: DataFrame, text_col: str = "text", notices_col: str = "notices") -> DataFrame:

@@ -93,5 +93,18 @@ def test_licence_notices(text, licence):
     assert all("icensed" in text[n["start"] : n["end"]] and n["other_words"] == 0 for n in found)
 
 
+@pytest.mark.parametrize(
+    "text, licence",
+    [
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated files", "MIT"),
+        (" * Permission to use, copy, modify, and/or distribute this software for any\n * purpose with or without fee is hereby granted", "ISC"),
+        ("// Use of this source code is governed by a BSD-style\n// license that can be found in a file", "BSD-3-Clause"),
+        (" * under the terms of the GNU General Public License as published by\n * the Free Software Foundation; either version 2 of the License", "GPL-2.0"),
+    ],
+)
+def test_notices_run_over_line_ends(text, licence):
+    assert [n["licence"] for n in find_notices(text)] == [licence]
+
+
 def test_licences_of_odd_documents(spark):
     assert all(r["notices"] == [] for r in add_licence_notices(odd_documents(spark)).collect())

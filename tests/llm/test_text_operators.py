@@ -106,5 +106,10 @@ def test_notices_run_over_line_ends(text, licence):
     assert [n["licence"] for n in find_notices(text)] == [licence]
 
 
+def test_text_around_a_notice_does_not_matter():
+    prose = sentence(8, 200)
+    assert [n["licence"] for n in find_notices(f"{prose} licensed under CC BY 4.0 {prose}")] == ["CC-BY-4.0"]
+
+
 def test_licences_of_odd_documents(spark):
     assert all(r["notices"] == [] for r in add_licence_notices(odd_documents(spark)).collect())

@@ -111,5 +111,11 @@ def test_text_around_a_notice_does_not_matter():
     assert [n["licence"] for n in find_notices(f"{prose} licensed under CC BY 4.0 {prose}")] == ["CC-BY-4.0"]
 
 
+def test_all_notices_of_a_line_are_found():
+    text = "Code is licensed under the MIT License, text is licensed under CC BY 4.0"
+    found = [(n["licence"], text[n["start"] : n["end"]]) for n in find_notices(text)]
+    assert found == [("MIT", "licensed under the MIT License"), ("CC-BY-4.0", "licensed under CC BY 4.0")]
+
+
 def test_licences_of_odd_documents(spark):
     assert all(r["notices"] == [] for r in add_licence_notices(odd_documents(spark)).collect())

@@ -47,16 +47,19 @@ def _letters(text: str) -> bytes:
 def fit_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageDictionaries:
     """Dictionaries from a bounded sample of labelled texts.
 
-    Of each language, the ``SAMPLE_TEXTS`` texts with the smallest hashes are taken, and the first
+    Of each language, the ``SAMPLE_TEXTS`` different texts with the smallest hashes are taken, and the first
     ``SAMPLE_CHARS`` characters of each.  Rows without text or label are left out.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
         F.col(lang_col).alias("lang"), F.substring(text_col, 1, SAMPLE_CHARS).alias("piece"), F.xxhash64(text_col).alias("order")
     )
     common = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
-    first = F.row_number().over(Window.partitionBy("lang").orderBy("order", "piece"))
+    # Copies count once: they are numbered by the hash of their piece, and only the pieces that are taken are read.
+    rows = rows.withColumn("key", F.xxhash64("piece"))
+    numbered = rows.groupBy("lang", "key").agg(F.min("order").alias("order")).withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("order", "key")))
+    taken = F.broadcast(numbered.where(F.col("n") <= SAMPLE_TEXTS).select("lang", "key"))  # a few rows for each language
     pieces: dict[str, set[str]] = {r["lang"]: set() for r in common}
-    for r in rows.withColumn("n", first).where(F.col("n") <= SAMPLE_TEXTS).collect():
+    for r in rows.join(taken, ["lang", "key"]).groupBy("lang", "key").agg(F.min("piece").alias("piece")).collect():
         pieces[r["lang"]].add(r["piece"])
     return LanguageDictionaries(tuple((lang, b"\n".join(sorted(map(_letters, p)))) for lang, p in pieces.items()))
 

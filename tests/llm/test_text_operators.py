@@ -51,6 +51,13 @@ def test_languages_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in add_language(odd_documents(spark), nothing).collect()} == {"und"}
 
 
+def test_copies_do_not_fill_the_sample_of_a_language(spark):
+    texts = [sentence(k, 20) for k in range(10)]
+    labelled = spark.createDataFrame([(t, "en") for t in texts for _ in range(70)], "text string, lang string")
+    (_, sample), = fit_dictionaries(labelled).samples
+    assert sorted(sample.decode().split("\n")) == sorted(texts)
+
+
 def test_contamination_counts_words_and_maps_spans(spark):
     item = " ".join(f"w{k}" for k in range(20))
     items = spark.createDataFrame([(1, item), (2, "Short One"), (2, "short one"), (3, None), (None, "!!")], "item_id int, text string")

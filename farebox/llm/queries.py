@@ -14,6 +14,7 @@ from farebox.llm.licences import add_licence_notices
 from farebox.llm.near_duplicates import group_near_duplicates
 from farebox.llm.pieces import encode_texts
 from farebox.llm.repeats import remove_repeats
+from farebox.llm.shards import assign_shards
 from farebox.llm.token_files import read_token_files, write_token_files
 from farebox.session import new_work_dir
 from farebox.sources.tables import read_table
@@ -102,3 +103,13 @@ def scan_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     found = add_licence_notices(docs)
     return found.select("doc_id", F.array_sort(F.array_distinct("notices.licence")).alias("licences"), "notices")
+
+
+#: Shards that the documents are dealt to.
+SHARDS = 40
+
+
+def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shard and slot of every document; shards have nearly equal bytes and keep equal texts together."""
+    found = assign_shards(read_table(spark, sf_dir, "documents"), SHARDS)
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

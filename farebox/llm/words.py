@@ -30,9 +30,12 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word of all texts, in order, and how many words each text has."""
-    raw = np.frombuffer(b" ".join(texts).translate(WORD_BYTES) + b" ", np.uint8)
+def word_hashes(texts: list[bytes], table: bytes = WORD_BYTES) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word of all texts, in order, and how many words each text has.
+
+    ``table`` gives for every byte the one that stands for it in a word, or a blank outside words.
+    """
+    raw = np.frombuffer(b" ".join(texts).translate(table) + b" ", np.uint8)
     inside = np.zeros(len(raw) + 1, bool)
     np.not_equal(raw, 32, out=inside[1:])
     edges = np.flatnonzero(inside[1:] != inside[:-1])

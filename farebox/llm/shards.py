@@ -5,12 +5,14 @@ A binary search finds the smallest capacity with which filling one shard after t
 more shards than there are; each trial goes along the running sums of the group sizes.
 
 Texts are dealt to ``CELLS`` cells by a hash, and a cell is a group: the sizes of all cells fit the
-driver whatever the number of documents.  Large cells come first, so that a cell with a very common text
-fills a shard of its own and small cells even out the others.
+driver whatever the number of documents.  The order puts small cells after large ones again and again, so
+that every cut finds small cells around it.  A cell with a very common text fills a shard of its own.
 """
 
 from __future__ import annotations
 
+import heapq
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +26,20 @@ HEAD_BYTES = 16
 PIECE_ROWS = 1_000_000
 
 
+def even_order(sizes: np.ndarray, shards: int) -> np.ndarray:
+    """An order of the groups in which stretches of equal size end with small groups.
+
+    From the largest on, each group joins the lightest of ``shards`` rows, and the rows are put one after the other.
+    """
+    rows, row = [(0, k) for k in range(shards)], np.zeros(len(sizes), np.int64)
+    largest_first = np.argsort(-sizes, kind="stable")
+    for i in largest_first.tolist():
+        held, k = rows[0]
+        row[i] = k
+        heapq.heapreplace(rows, (held + int(sizes[i]), k))
+    return largest_first[np.argsort(row[largest_first], kind="stable")]
+
+
 def _cuts(sums: np.ndarray, start: int, capacity: int, shards: int) -> list[int]:
     """Ends of the stretches from ``start`` on when each takes as much as fits."""
     ends = [start]
@@ -77,7 +93,8 @@ def assign_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col
     )
     rows = cut_lineage(rows)
     cells = rows.groupBy("cell").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n")).toPandas()  # CELLS rows at most
-    cells = cells.sort_values(["bytes", "cell"], ascending=[False, True])
+    cells = cells.sort_values("cell", ignore_index=True)
+    cells = cells.iloc[even_order(cells["bytes"].to_numpy(np.int64), shards)]
     cells["shard"] = partition(cells["bytes"].to_numpy(np.int64), shards)
     places = F.broadcast(spark.createDataFrame(cells[["cell", "shard"]], "cell int, shard int"))
     pieces = int(cells.groupby("shard")["n"].sum().max() // PIECE_ROWS + 1) if len(cells) else 1

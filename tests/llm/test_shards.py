@@ -11,7 +11,7 @@ import pytest
 
 from corpus_rows import no_documents, odd_documents
 from farebox.llm import shards
-from farebox.llm.shards import assign_shards, partition, smallest_capacity
+from farebox.llm.shards import assign_shards, even_order, partition, smallest_capacity
 
 
 def test_capacity_is_the_smallest_of_all_cuts():
@@ -25,6 +25,15 @@ def test_capacity_is_the_smallest_of_all_cuts():
         assert (np.diff(dealt) >= 0).all() and dealt.max() < k and np.bincount(dealt, sizes).max() == best
 
 
+def test_order_lets_cuts_come_out_even():
+    rng = random.Random(4)
+    sizes = np.array([rng.randint(400, 900) for _ in range(15)] + [rng.randint(1, 60) for _ in range(400)])
+    order = even_order(sizes, 10)
+    assert sorted(order.tolist()) == list(range(len(sizes)))
+    held = np.bincount(partition(sizes[order], 10), sizes[order])
+    assert len(held) == 10 and held.max() - held.min() <= 60
+
+
 @pytest.mark.parametrize("piece", [1_000_000, 7])
 def test_shards_are_even_and_keep_copies_together(spark, monkeypatch, piece):
     monkeypatch.setattr(shards, "PIECE_ROWS", piece)

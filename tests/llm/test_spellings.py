@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from corpus_rows import no_documents, odd_documents
 from farebox.llm import spellings
-from farebox.llm.spellings import count_words, group_spellings, one_letter_apart
+from farebox.llm.spellings import count_words, group_spellings, near_words, one_letter_apart
 
 
 def apart(a: str, b: str) -> int:
@@ -41,6 +42,17 @@ def test_one_letter_apart():
         assert one_letter_apart(a, b) == (apart(a, b) == 1)
 
 
+def test_near_words_of_any_length():
+    rng, words = random.Random(5), set()
+    while len(words) < 400:
+        word = "".join(rng.choice("ab\u00e9") for _ in range(rng.choice([1, 2, 7, 31, 32, 33, 90])))
+        at = rng.randrange(len(word))
+        words |= {word, word[:at] + rng.choice(["c", "aa"]) + word[at + 1 :]}
+    latin, every = [w.encode("latin-1") for w in sorted(words)], np.arange(len(words))
+    found = set(zip(*(x.tolist() for x in near_words(latin, every, every)), strict=True))
+    assert found == {(i, j) for i, a in enumerate(sorted(words)) for j, b in enumerate(sorted(words)) if abs(len(a) - len(b)) < 2 and apart(a, b) == 1}
+
+
 @pytest.mark.parametrize("block", [150_000, 5])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(spellings, "BLOCK_WORDS", block)

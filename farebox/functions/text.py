@@ -10,41 +10,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-# Plain notation is used for decimal exponents from PLAIN_MIN_EXP to PLAIN_MAX_EXP;
-# outside them the text is d.ddde±XX (at least two exponent digits, no ".0" mantissa).
-PLAIN_MIN_EXP = -4
-PLAIN_MAX_EXP = 15
-# Wide enough to hold every shortest-form double in the plain range exactly:
-# at most 16 integer digits and at most 21 fraction digits.
-PLAIN_DECIMAL = "decimal(38,21)"
-
-
 def double_text(c: Column) -> Column:
-    """Shortest round-trip decimal text of a double, as SQL engines print it for hashing.
-
-    Plain notation when the decimal exponent lies in [-4, 15] (``0.0005``,
-    ``10000000.0``, ``12345678.9``), else ``1.5e-07`` / ``1e+16`` form.  NaN
-    and the infinities are ``nan``, ``inf`` and ``-inf``; NULL stays NULL.  Spark's own text uses exponent form outside [-3, 6], so only
-    values in between are rewritten: through an exact decimal for the plain
-    range, by reformatting the exponent otherwise.  Beyond about 5e16 a JVM
-    older than 19 may print a 17th digit where a shortest form needs 16.
+    """Shortest round-trip decimal text of a double in plain notation, as it is hashed into keys.
+
+    Always has a point and never an exponent: ``12345678.9``, ``0.00001``, ``10000000.0``.  NaN and the
+    infinities are ``nan``, ``inf`` and ``-inf``; NULL stays NULL.  Spark's own text has an exponent
+    outside [-3, 6], where its digits are moved by as many places.
     """
     s = c.cast("string")
-    exponent = F.substring_index(s, "E", -1).cast("int")
-    as_decimal = F.rtrim(s.cast(PLAIN_DECIMAL).cast("string"), F.lit("0"))
-    plain = F.concat(as_decimal, F.when(F.endswith(as_decimal, F.lit(".")), F.lit("0")).otherwise(F.lit("")))
-    mantissa = F.regexp_replace(F.substring_index(s, "E", 1), "\\.0$", "")
-    scientific = F.format_string(
-        "%se%s%02d", mantissa, F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")), F.abs(exponent)
-    )
+    exponent = F.substring_index(s, "E", -1).try_cast("int")
+    sign = F.when(F.startswith(s, F.lit("-")), F.lit("-")).otherwise(F.lit(""))
+    digits = F.rtrim(F.translate(F.substring_index(s, "E", 1), "-.", ""), F.lit("0"))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    # Digits that reach beyond the point follow it.
+    large = F.concat(sign, F.rpad(digits, exponent + 1, "0"), F.lit("."), F.rpad(F.substring(digits, exponent + 2, F.length(digits)), F.greatest(F.length(digits) - exponent - 1, F.lit(1)), "0"))
     return (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(F.isnan(c), F.lit("nan"))
+        F.when(F.isnan(c), F.lit("nan"))
         .when(c == float("inf"), F.lit("inf"))
         .when(c == float("-inf"), F.lit("-inf"))
         .when(~F.contains(s, F.lit("E")), s)
-        .when(exponent.between(PLAIN_MIN_EXP, PLAIN_MAX_EXP), plain)
-        .otherwise(scientific)
+        .when(exponent < 0, small)
+        .otherwise(large)
     )
 
 

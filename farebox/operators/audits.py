@@ -1,17 +1,20 @@
 """Audits of the loaded data: per-file cleaning and dedup counts, ledger and mart
-reconciliation, late pickups, coverage gaps, cross-file repeats, revision diffs
-and approximate distinct counts.
+reconciliation, late pickups and the lookback they need, coverage gaps, cross-file
+repeats, changes between published versions and unusual days.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import trips as T
 from farebox.operators.staging import clean_trips, project_trips
+from farebox.schemas import LANDING_COLUMNS
+from farebox.session import broadcast_if_small
 
 TRIP_FILE_PREFIX = "yellow_tripdata_"
 TRIP_FILE_SUFFIX = ".parquet"
@@ -167,12 +170,71 @@ def revision_diff(old_staged: DataFrame, new_staged: DataFrame) -> DataFrame:
     return counts.selectExpr("stack(3, 'withdrawn', withdrawn, 'added', added, 'kept', kept) AS (status, trips)")
 
 
-def approx_distinct_trips_by_day(projected: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per pickup date, a HyperLogLog++ estimate of the distinct trip keys.
+def needed_lookback(staged: DataFrame, percents: Sequence[int] = (50, 90, 95, 99, 100)) -> DataFrame:
+    """The fewest days of lookback that catch each percentage of the late trips, and how many trips they miss.
 
-    With a 1% relative standard deviation the estimate stays well inside 5%;
-    small counts are counted exactly by the sketch's sparse mode.
+    A trip is late when it was picked up before the month of its file; its delay counts from the last
+    day before that month, which has delay 0.  Without late trips all numbers are 0.
     """
-    return projected.groupBy("pickup_date").agg(
-        F.approx_count_distinct("trip_id", rsd=rsd).cast("double").alias("approx_trips")
-    )
+    start = file_month_start(F.col("source_file"))
+    late = staged.where(F.col("pickup_date") < start).select(F.datediff(F.date_sub(start, 1), F.col("pickup_date")).alias("delay"))
+    # One row for each delay, so the running sums go over days and not over trips.
+    delays = late.groupBy("delay").agg(F.count(F.lit(1)).alias("n"))
+    sums = delays.select("delay", F.sum("n").over(Window.orderBy("delay")).alias("caught"), F.sum("n").over(Window.partitionBy()).alias("late"))
+    wanted = F.array(*map(F.lit, percents))
+    reached = sums.select("*", F.explode(wanted).alias("percent")).where(F.col("caught") * 100 >= F.col("percent") * F.col("late"))
+    fewest = reached.groupBy("percent").agg(F.min("delay").alias("lookback_days"), (F.max("late") - F.min("caught")).alias("missed_trips"))
+    rows = staged.sparkSession.range(1).select(F.explode(wanted).alias("percent"))
+    return rows.join(fewest, "percent", "left").fillna(0).select("percent", "lookback_days", "missed_trips")
+
+
+def unusual_zone_days(zone_metrics: DataFrame, first: dt.date, last: dt.date, limit: float = 3.5) -> DataFrame:
+    """Dates on which a zone had far more or fewer pickups than is usual there on that weekday.
+
+    Usual is the median of the weekday, and the spread is the median deviation from it (times 1.4826,
+    as for a normal distribution), so a few extreme days barely move either.  The spread is at least the
+    square root of the median, which is what chance alone gives.  Dates without trips count as 0.
+    """
+    found = zone_metrics.where(F.col("pickup_date").between(F.lit(first), F.lit(last)))
+    zones = found.select("borough", "zone").distinct()
+    dates = zones.withColumn("pickup_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    keys = ["borough", "zone", "pickup_date"]
+    counts = dates.join(found.select(*keys, "pickups"), keys, "left").fillna(0, ["pickups"])
+    weekday = Window.partitionBy("borough", "zone", F.dayofweek("pickup_date"))
+    usual = counts.withColumn("usual_pickups", F.median("pickups").over(weekday))
+    away = F.abs(F.col("pickups") - F.col("usual_pickups"))
+    spread = F.greatest(1.4826 * F.median(away).over(weekday), F.sqrt("usual_pickups"), F.lit(1.0))
+    return usual.withColumn("spread", spread).where(away > limit * F.col("spread")).select("pickup_date", "borough", "zone", "pickups", "usual_pickups")
+
+
+AMOUNTS = ["fare_amount", "total_amount"]
+
+
+def correction_log(raw: DataFrame, versions: DataFrame) -> DataFrame:
+    """What each republished version of a landing file changed against the version before it, trip by trip.
+
+    The loaded rows of a file are its first version.  Trips that agree in everything but the two amounts
+    belong together.  Of those, equal ones are paired off first; the others are paired in the order of
+    their amounts and count as corrected.  What is left was withdrawn or added.  Each row is used once,
+    and rows are counted, not compared with each other.
+    """
+    columns = LANDING_COLUMNS
+    keys = [c for c in columns if c not in AMOUNTS]
+    published = versions.select("file_name", "published_at").distinct()
+    order = Window.partitionBy("file_name").orderBy("published_at")
+    # Each version is the later side of its own step and the earlier side of the next one.
+    steps = published.withColumn("before", F.lag("published_at").over(order))
+    later = versions.select("file_name", "published_at", *columns, F.lit(1).alias("side"))
+    next_step = steps.where("before is not null").select("file_name", F.col("published_at").alias("step"), F.col("before").alias("published_at"))
+    earlier = versions.join(broadcast_if_small(next_step), ["file_name", "published_at"]).select("file_name", F.col("step").alias("published_at"), *columns, F.lit(-1).alias("side"))
+    first_step = steps.where("before is null").select(F.col("file_name").alias("source_file"), "published_at")
+    loaded = raw.join(broadcast_if_small(first_step), "source_file").select(F.col("source_file").alias("file_name"), "published_at", *columns, F.lit(-1).alias("side"))
+    step = ["file_name", "published_at", *keys]
+    surplus = later.unionByName(earlier).unionByName(loaded).groupBy(*step, *AMOUNTS).agg(F.sum("side").alias("n")).where("n <> 0")
+    left = surplus.withColumn("later", F.col("n") > 0).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.abs("n"))))
+    rank = F.row_number().over(Window.partitionBy(*step, "later").orderBy("total_amount", "fare_amount"))
+    sides = [F.max(F.when(F.col("later") == is_new, F.col(c))).alias(f"{name}_{c}") for c in AMOUNTS for is_new, name in ((False, "old"), (True, "new"))]
+    pairs = left.withColumn("rank", rank).groupBy(*step, "rank").agg(*sides, F.bool_or("later").alias("is_new"), F.bool_or(~F.col("later")).alias("is_old"))
+    status = F.when(F.col("is_new") & F.col("is_old"), "corrected").when(F.col("is_new"), "added").otherwise("withdrawn")
+    named = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID"]
+    return pairs.select("file_name", "published_at", status.alias("status"), *named, *(f"{side}_{c}" for c in AMOUNTS for side in ("old", "new")))

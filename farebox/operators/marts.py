@@ -56,7 +56,7 @@ def _duration_seconds(minutes: Column) -> Column:
 
 
 def summary_units(enriched: DataFrame) -> DataFrame:
-    """Trip summary groups with sums kept in whole cents and seconds (additive form)."""
+    """Trip summary groups with sums kept as exact decimals and whole seconds (additive form)."""
     return (
         enriched.select(
             F.col("pickup_date"),
@@ -142,6 +142,23 @@ def zone_metrics(staged: DataFrame, zones: DataFrame, small_zones: bool | None =
     return finish_zone_metrics(zone_metrics_units(enrich_pickup_zones(staged, zones, small_zones)))
 
 
+def zone_shares(staged: DataFrame) -> DataFrame:
+    """What each landing file adds to the zone metrics: trips and exact sums per file, date and pickup zone id."""
+    amounts = {"revenue_u": "total_amount", "tip_u": "tip_amount", "fare_u": "fare_amount"}
+    return staged.groupBy("source_file", "pickup_date", "pickup_zone_id").agg(
+        F.count(F.lit(1)).alias("pickups"), *(money.units_sum(F.col(c)).alias(name) for name, c in amounts.items())
+    )
+
+
+def zone_metrics_of_shares(shares: DataFrame, zones: DataFrame) -> DataFrame:
+    """Zone metrics as ``zone_metrics`` gives them, added up from the shares of all files.
+
+    A sum is NULL when no share has an amount, so a file that is taken out leaves nothing behind.
+    """
+    sums = [F.sum(c).alias(c) for c in ("pickups", "revenue_u", "tip_u", "fare_u")]
+    return finish_zone_metrics(enrich_pickup_zones(shares, zones).groupBy(*ZONE_METRICS_KEYS).agg(*sums))
+
+
 def zone_flows(staged: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, revenue and exact median duration for each pair of pickup and dropoff zone names, by direction."""
     lookup = broadcast_if_small(zone_lookup(zones))

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators import analytics, audits, marts, quality
+from farebox.operators import analytics, audits, forecast, marts, quality, sketches
 from farebox.operators import staging as stg
 from farebox.plans import warehouse_jobs as jobs
 from farebox.session import new_work_dir
@@ -41,6 +41,11 @@ AUDIT_START = dt.date(2024, 5, 1)
 AUDIT_AS_OF = dt.date(2025, 9, 15)
 AUDIT_LAG_MONTHS = 2
 
+# The year that the tables cover, and the month to forecast from the others.
+YEAR_START, YEAR_END = dt.date(2024, 7, 1), dt.date(2025, 6, 30)
+FORECAST_FIRST, FORECAST_LAST = dt.date(2025, 6, 1), dt.date(2025, 6, 30)
+FIRST_FILE, FORECAST_FILE, WITHDRAWN_FILE = "yellow_tripdata_2024-07.parquet", "yellow_tripdata_2025-06.parquet", "yellow_tripdata_2024-08.parquet"
+
 # Batch of summary dates replaced in the delete-then-insert example.
 REPLACE_FROM = dt.date(2025, 3, 25)
 REPLACE_TO = dt.date(2025, 4, 10)
@@ -134,7 +139,7 @@ def cross_file_repeats(spark: SparkSession, d: str) -> DataFrame:
 
 
 def approx_distinct_trips_by_day(spark: SparkSession, d: str) -> DataFrame:
-    return audits.approx_distinct_trips_by_day(stg.project_trips(stg.clean_trips(_raw(spark, d))))
+    return sketches.approx_distinct_trips_by_day(stg.project_trips(stg.clean_trips(_raw(spark, d))))
 
 
 def revision_diff(spark: SparkSession, d: str) -> DataFrame:
@@ -379,18 +384,75 @@ def full_refresh_marts(spark: SparkSession, d: str) -> DataFrame:
     return jobs.trip_totals(wh)
 
 
-def reload_revised_month(spark: SparkSession, d: str) -> DataFrame:
-    """The summary after the republished month replaces its file everywhere."""
-    wh = _warehouse(spark, "reload")
+def _file_names(raw: DataFrame) -> list[str]:
+    return sorted(r.source_file for r in raw.select("source_file").distinct().collect())
+
+
+def _loaded_warehouse(spark: SparkSession, d: str, label: str) -> Warehouse:
+    """Warehouse with all files loaded, recorded in the ledger, staged and summarized."""
+    wh = _warehouse(spark, label)
     raw = _raw(spark, d)
     jobs.load_zones(wh, _zones(spark, d))
-    names = sorted(r.source_file for r in raw.select("source_file").distinct().collect())
-    jobs.load_raw_rows(wh, raw, names)
+    jobs.load_raw_rows(wh, raw, _file_names(raw))
     jobs.run_transformations(wh, full_refresh=True)
+    return wh
+
+
+def reload_revised_month(spark: SparkSession, d: str) -> DataFrame:
+    """The summary after the republished month replaces its file everywhere."""
+    wh = _loaded_warehouse(spark, d, "reload")
     jobs.reload_file(wh, tables.read_table(spark, d, tables.REVISED_TRIPS), REVISED_FILE)
     return wh.read("trip_summary")
 
 
+def reload_newest_revisions(spark: SparkSession, d: str) -> DataFrame:
+    """The raw table after the newest version of each republished file has replaced the loaded one everywhere."""
+    wh = _loaded_warehouse(spark, d, "reload-newest")
+    jobs.reload_newest_versions(wh, tables.read_table(spark, d, tables.MONTH_REVISIONS))
+    return wh.read("raw_trips", extras=True).select(*wh.read("raw_trips").columns, "revision_seq", "published_at")
+
+
+def maintain_zone_metrics(spark: SparkSession, d: str) -> DataFrame:
+    """Zone metrics after further files are loaded, one is replaced and one is withdrawn."""
+    wh, raw = _warehouse(spark, "maintain-zones"), _raw(spark, d)
+    jobs.load_zones(wh, _zones(spark, d))
+    for rows in (_first_run(raw), raw.where(F.col("source_file") > FIRST_RUN_LAST_FILE)):
+        jobs.load_raw_rows(wh, rows, _file_names(rows))
+        jobs.refresh_zone_metrics(wh, jobs.stage_incremental(wh))
+    jobs.reload_file(wh, tables.read_table(spark, d, tables.REVISED_TRIPS), REVISED_FILE)
+    jobs.withdraw_files(wh, [WITHDRAWN_FILE])
+    return wh.read("zone_metrics")
+
+
+def correction_log(spark: SparkSession, d: str) -> DataFrame:
+    """Every trip that republished months corrected, withdrew or added, version by version."""
+    return audits.correction_log(_raw(spark, d), tables.read_table(spark, d, tables.MONTH_REVISIONS))
+
+
+def distinct_trips_by_range(spark: SparkSession, d: str) -> DataFrame:
+    """Different trips and routes of every range of months, from stored sketches."""
+    wh = _warehouse(spark, "sketches")
+    wh.write_whole("trip_sketches", sketches.trip_sketches(_staged(spark, d)))
+    return sketches.distinct_by_month_range(wh.read("trip_sketches"), YEAR_START, YEAR_END)
+
+
+def forecast_hourly_demand(spark: SparkSession, d: str) -> DataFrame:
+    """Expected trips per borough, date and hour of the month after those in training."""
+    trained = _raw(spark, d).where(F.col("source_file").between(FIRST_FILE, FORECAST_FILE) & (F.col("source_file") != FORECAST_FILE))
+    demand = forecast.hourly_demand(stg.stage_trips(trained), _zones(spark, d))
+    return forecast.forecast_hourly_demand(demand, YEAR_START, FORECAST_FIRST - dt.timedelta(days=1), FORECAST_FIRST, FORECAST_LAST)
+
+
+def needed_lookback(spark: SparkSession, d: str) -> DataFrame:
+    """Days of lookback that catch most late trips; the first file's load builds the summary in full."""
+    return audits.needed_lookback(stg.stage_trips(_raw(spark, d).where(F.col("source_file") != FIRST_FILE)))
+
+
+def unusual_zone_days(spark: SparkSession, d: str) -> DataFrame:
+    """Days with far more or fewer pickups than is usual in a zone on that weekday."""
+    return audits.unusual_zone_days(_zone_metrics(spark, d), YEAR_START, YEAR_END)
+
+
 def export_marts(spark: SparkSession, d: str) -> DataFrame:
     wh = _warehouse(spark, "export")
     zones = _zones(spark, d)

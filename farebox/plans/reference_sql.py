@@ -2,9 +2,9 @@
 
 Each constant is a complete query over the input tables registered as views
 under their own names (``yellow_trips``, ``taxi_zones``, ``landing_files``,
-``loaded_files``, ``revised_trips``).  The test suite runs them in DuckDB and
+``loaded_files``, ``revised_trips``, ``month_revisions``).  The test suite runs them in DuckDB and
 compares with the Spark results.  Sums follow the same exact rule as the
-engine: amounts are summed as whole cents and durations as whole seconds.
+engine for amounts of two decimals: those are summed as whole cents and durations as whole seconds.
 """
 
 from __future__ import annotations
@@ -204,3 +204,43 @@ LIMIT {n}"""
 TOP_ZONES_SQL = MARTS_PRELUDE + _TOP_ZONES_BODY.format(where="", n=10)
 
 TOP_ZONES_FILTERED_SQL = MARTS_PRELUDE + _TOP_ZONES_BODY.format(where="WHERE " + SAMPLE_ZONE_FILTER_WHERE, n=5)
+
+_TRIP_COLUMNS = """VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, RatecodeID,
+    store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+    improvement_surcharge, total_amount, congestion_surcharge, Airport_fee, cbd_congestion_fee"""
+
+RELOAD_NEWEST_REVISIONS_SQL = f"""
+SELECT {_TRIP_COLUMNS}, source_file, NULL AS revision_seq, NULL AS published_at
+FROM yellow_trips WHERE source_file NOT IN (SELECT file_name FROM month_revisions)
+UNION ALL
+SELECT {_TRIP_COLUMNS}, file_name, revision_seq, published_at FROM month_revisions AS v
+WHERE published_at = (SELECT max(published_at) FROM month_revisions WHERE file_name = v.file_name)
+"""
+
+NEEDED_LOOKBACK_SQL = f"""
+WITH {STAGED_CTE},
+late AS (
+    SELECT datediff('day', pickup_date, CAST(strptime(source_file[17:23] || '-01', '%Y-%m-%d') AS DATE) - 1) AS delay
+    FROM staged WHERE source_file <> 'yellow_tripdata_2024-07.parquet'
+),
+delays AS (SELECT delay FROM late WHERE delay >= 0),
+days AS (SELECT DISTINCT delay FROM delays UNION SELECT 0),
+caught AS (SELECT d.delay, (SELECT count(*) FROM delays WHERE delay <= d.delay) AS n, (SELECT count(*) FROM delays) AS late FROM days d)
+SELECT CAST(percent AS INTEGER) AS percent, CAST(min(delay) AS INTEGER) AS lookback_days, max(late) - min(n) AS missed_trips
+FROM caught, (VALUES (50), (90), (95), (99), (100)) AS p(percent) WHERE n * 100 >= percent * late GROUP BY percent
+"""
+
+UNUSUAL_ZONE_DAYS_SQL = f"""
+{MARTS_PRELUDE},
+days AS (SELECT CAST(unnest(generate_series(DATE '2024-07-01', DATE '2025-06-30', INTERVAL 1 DAY)) AS DATE) AS pickup_date),
+held AS (SELECT * FROM zone_metrics WHERE pickup_date BETWEEN DATE '2024-07-01' AND DATE '2025-06-30'),
+counts AS (
+    SELECT d.pickup_date, z.borough, z.zone, coalesce(h.pickups, 0) AS pickups
+    FROM days d CROSS JOIN (SELECT DISTINCT borough, zone FROM held) z
+    LEFT JOIN held h ON h.pickup_date = d.pickup_date AND h.borough = z.borough AND h.zone = z.zone
+),
+usual AS (SELECT *, median(pickups) OVER (PARTITION BY borough, zone, dayofweek(pickup_date)) AS usual_pickups FROM counts),
+spreads AS (SELECT *, median(abs(pickups - usual_pickups)) OVER (PARTITION BY borough, zone, dayofweek(pickup_date)) AS away FROM usual)
+SELECT pickup_date, borough, zone, pickups, usual_pickups FROM spreads
+WHERE abs(pickups - usual_pickups) > 3.5 * greatest(1.4826 * away, sqrt(usual_pickups), 1)
+"""

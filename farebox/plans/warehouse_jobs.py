@@ -86,11 +86,6 @@ def load_zones(wh: Warehouse, zones: DataFrame) -> None:
 # ---------------------------------------------------------------- staging
 
 
-def staged_file_names(wh: Warehouse) -> list[str]:
-    """Names of files with staged rows (one small distinct over the partition column)."""
-    return sorted(r.source_file for r in wh.read("staged_trips").select("source_file").distinct().collect())
-
-
 def unstaged_raw_rows(raw: DataFrame, staged: DataFrame) -> DataFrame:
     """Raw rows whose file has no staged row yet, compared by file name only."""
     staged_files = broadcast_if_small(staged.select("source_file").distinct())
@@ -104,17 +99,17 @@ def stage_incremental(wh: Warehouse, raw: DataFrame | None = None, full_refresh:
     Later runs clean only rows of files that have no staged row yet (the
     file list is a literal filter, so a partitioned raw table prunes the
     other files) and add their partitions; staged rows of other files stay.
+    The names come from the table's folders, so no staged row is read.
     A file without valid rows stays unstaged and is looked at again next run.
     """
     raw = wh.read("raw_trips") if raw is None else raw
     if full_refresh or not wh.exists("staged_trips"):
         wh.write_whole("staged_trips", stage_trips(raw))
-        return staged_file_names(wh)
-    done = staged_file_names(wh)
+        return wh.partition_keys("staged_trips")
+    done = wh.partition_keys("staged_trips")
     new_raw = raw.where(~F.col("source_file").isin(done)) if done else raw
-    before = set(done)
     wh.replace_partitions("staged_trips", stage_trips(new_raw))
-    return [f for f in staged_file_names(wh) if f not in before]
+    return sorted(set(wh.partition_keys("staged_trips")) - set(done))
 
 
 # ---------------------------------------------------------------- marts
@@ -176,9 +171,20 @@ def repair_stale_dates(wh: Warehouse, zones: DataFrame | None = None) -> DataFra
     return found.select("pickup_date", "trips_before", "trips_after", "revenue_before", "revenue_after")
 
 
-def rebuild_zone_metrics(wh: Warehouse, zones: DataFrame | None = None) -> None:
+def refresh_zone_metrics(wh: Warehouse, changed: Sequence[str], zones: DataFrame | None = None) -> None:
+    """Brings ``zone_metrics`` up to date after the staged trips of the ``changed`` files changed.
+
+    Only the trips of these files are read.  Each file's share is stored, and the metrics are
+    added up from the shares.  Files that have no share yet get one, and shares of files that are no longer
+    staged go.
+    """
     zones = wh.read("zones") if zones is None else zones
-    wh.write_whole("zone_metrics", marts.zone_metrics(wh.read("staged_trips"), zones))
+    staged, held = set(wh.partition_keys("staged_trips")), set(wh.partition_keys("zone_shares"))
+    names = sorted(staged ^ held | set(changed))
+    if names:
+        trips = wh.read("staged_trips").where(F.col("source_file").isin(names))
+        wh.replace_keys("zone_shares", marts.zone_shares(trips), names)
+    wh.write_whole("zone_metrics", marts.zone_metrics_of_shares(wh.read("zone_shares"), zones))
 
 
 def build_summary(wh: Warehouse, staged: DataFrame, zones: DataFrame) -> None:
@@ -190,10 +196,10 @@ def build_summary(wh: Warehouse, staged: DataFrame, zones: DataFrame) -> None:
 
 def run_transformations(wh: Warehouse, raw: DataFrame | None = None, zones: DataFrame | None = None,
                         full_refresh: bool = False) -> None:
-    """Stage new files, refresh the summary with its lookback, rebuild zone metrics."""
-    stage_incremental(wh, raw, full_refresh=full_refresh)
+    """Stage new files, refresh the summary with its lookback, bring zone metrics up to date."""
+    changed = stage_incremental(wh, raw, full_refresh=full_refresh)
     refresh_summary(wh, zones, full_refresh=full_refresh)
-    rebuild_zone_metrics(wh, zones)
+    refresh_zone_metrics(wh, changed, zones)
 
 
 def quality_report(wh: Warehouse) -> DataFrame:
@@ -256,27 +262,79 @@ def replay_monthly(wh: Warehouse, raw: DataFrame, zones: DataFrame, days: int =
 # ---------------------------------------------------------------- revisions
 
 
-def reload_file(wh: Warehouse, rows: DataFrame, file_name: str, zones: DataFrame | None = None) -> None:
-    """Replaces a republished file in raw, ledger and staging and brings both marts up to date.
+def _pickup_dates(wh: Warehouse, table: str, names: Sequence[str]) -> set[dt.date]:
+    rows = wh.read(table).where(F.col("source_file").isin(list(names)))
+    return {r.pickup_date for r in rows.select("pickup_date").distinct().collect()}
+
+
+def _follow_raw(wh: Warehouse, names: Sequence[str], old_dates: set[dt.date], zones: DataFrame | None) -> None:
+    """Restages files whose raw rows were replaced and brings both marts up to date.
 
-    ``rows`` are the new file's rows (any column order; extra columns kept in
-    raw).  Summary dates that held old or new trips of the file are
-    re-aggregated from the whole staged table (a date left without trips
-    disappears); zone metrics are rebuilt.
+    The files' zone shares are replaced last: until then they tell which dates the earlier versions
+    had, so a run that stopped half-way can be repeated.
     """
-    of_file = F.col("source_file") == file_name
-    old_dates = {r.pickup_date for r in wh.read("staged_trips").where(of_file)
-                 .select("pickup_date").distinct().collect()}
-    load_raw_rows(wh, landing.tag_file(rows, file_name), [file_name], replace=True)
-    wh.replace_keys("staged_trips", stage_trips(wh.read("raw_trips").where(of_file)), [file_name])
-    new_dates = {r.pickup_date for r in wh.read("staged_trips").where(of_file)
-                 .select("pickup_date").distinct().collect()}
-    affected = sorted(old_dates | new_dates)
+    wh.replace_keys("staged_trips", stage_trips(wh.read("raw_trips").where(F.col("source_file").isin(list(names)))), list(names))
     zones = wh.read("zones") if zones is None else zones
-    if affected:
+    affected = sorted(old_dates | _pickup_dates(wh, "staged_trips", names))
+    if affected and wh.exists("trip_summary"):
         staged = wh.read("staged_trips").where(F.col("pickup_date").isin(affected))
         wh.replace_keys("trip_summary", marts.trip_summary(staged, zones), affected)
-    rebuild_zone_metrics(wh, zones)
+    refresh_zone_metrics(wh, names, zones)
+
+
+def reload_files(wh: Warehouse, rows: DataFrame, file_names: Sequence[str], zones: DataFrame | None = None) -> None:
+    """Replaces republished files in raw, ledger and staging and brings both marts up to date.
+
+    ``rows`` are the new rows of all these files in the raw schema, with ``source_file``; extra columns are
+    kept in raw.  Summary dates that held old or new trips of the files are re-aggregated from the
+    staged trips of these dates (a date left without trips disappears).  A summary that was never built
+    is left alone.  Doing the same again changes nothing.
+    """
+    names = sorted(set(file_names))
+    if not names:
+        return
+    old_dates = _pickup_dates(wh, "zone_shares", names) | _pickup_dates(wh, "staged_trips", names)
+    load_raw_rows(wh, rows, names, replace=True)
+    _follow_raw(wh, names, old_dates, zones)
+
+
+def reload_file(wh: Warehouse, rows: DataFrame, file_name: str, zones: DataFrame | None = None) -> None:
+    """Replaces one republished file; ``rows`` are as published, in any column order."""
+    reload_files(wh, landing.tag_file(rows, file_name), [file_name], zones)
+
+
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """Rows of the version of each file that was published last.
+
+    ``versions`` holds whole versions of landing files: ``file_name``, ``published_at`` and the trip
+    columns.  All rows that share both belong to one version.  Neither the order of the rows nor any
+    counter in them matters.  Rows without a file name or a publication time belong to no version.
+    """
+    last = versions.groupBy("file_name").agg(F.max("published_at").alias("published_at"))
+    return versions.join(broadcast_if_small(last), ["file_name", "published_at"], "left_semi")
+
+
+def reload_newest_versions(wh: Warehouse, versions: DataFrame, zones: DataFrame | None = None) -> list[str]:
+    """Works off a backlog of republished files: the newest version of each replaces the loaded one everywhere.
+
+    Returns the names of the files.  The raw table keeps ``published_at`` and all other extra columns;
+    they are NULL for files that were never republished.
+    """
+    newest = newest_versions(versions)
+    names = [r.file_name for r in versions.where("file_name is not null and published_at is not null").select("file_name").distinct().collect()]
+    extras = [c for c in newest.columns if c not in schemas.RAW_COLUMNS and c != "file_name"]
+    rows = landing.conform_schema(newest.withColumn("source_file", F.col("file_name"))).select(*schemas.RAW_COLUMNS, *extras)
+    reload_files(wh, rows, names, zones)
+    return sorted(names)
+
+
+def withdraw_files(wh: Warehouse, file_names: Sequence[str], zones: DataFrame | None = None) -> None:
+    """Takes landing files out of raw, ledger, staging and both marts, as if they had never been loaded."""
+    names = sorted(set(file_names))
+    old_dates = _pickup_dates(wh, "zone_shares", names) | _pickup_dates(wh, "staged_trips", names)
+    for table in ("raw_trips", "loaded_files"):
+        wh.replace_keys(table, wh.empty(table), names)
+    _follow_raw(wh, names, old_dates, zones)
 
 
 # ---------------------------------------------------------------- serving copies

@@ -7,8 +7,10 @@ empty table still has columns and a partitioned table keeps its column order.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DateType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -119,6 +121,25 @@ ZONE_METRICS = _schema(
 )
 ZONE_METRICS_COLUMNS = [f.name for f in ZONE_METRICS.fields]
 
+# What each landing file adds to the zone metrics; sums stay exact, so that a file can be taken out again.
+ZONE_SHARES = _schema(
+    ("source_file", StringType()),
+    ("pickup_date", DateType()),
+    ("pickup_zone_id", IntegerType()),
+    ("pickups", LongType()),
+    ("revenue_u", DecimalType(38, 8)),
+    ("tip_u", DecimalType(38, 8)),
+    ("fare_u", DecimalType(38, 8)),
+)
+
+# Sketches of the different trips and routes of each landing file and date.
+TRIP_SKETCHES = _schema(
+    ("source_file", StringType()),
+    ("pickup_date", DateType()),
+    ("trips", BinaryType()),
+    ("routes", BinaryType()),
+)
+
 TABLE_SIZES = _schema(("table_name", StringType()), ("row_count", LongType()))
 TABLE_TOTALS = _schema(
     ("table_name", StringType()), ("row_count", LongType()), ("trips_total", LongType())

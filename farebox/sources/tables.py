@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TRIPS = "yellow_trips"
 REVISED_TRIPS = "revised_trips"
+MONTH_REVISIONS = "month_revisions"
 ZONES = "taxi_zones"
 RESUPPLIED_ZONES = "resupplied_zones"
 LANDING_LISTING = "landing_files"

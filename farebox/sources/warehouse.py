@@ -8,6 +8,9 @@
 | staged_trips   | source_file    | whole, or per-file replace                   |
 | trip_summary   | pickup_date    | whole, or per-date replace (the lookback)    |
 | zone_metrics   | -              | whole                                        |
+| zone_shares    | source_file    | per-file replace (a file's part of zone_metrics) |
+| trip_sketches  | source_file    | per-file replace (see ``operators.sketches``) |
+| daily_zone_metrics | pickup_date | per-date replace (zone metrics kept by a stream) |
 
 Per-key replacement uses Spark's dynamic partition overwrite, set as a
 writer option so the session default stays untouched: only partitions that
@@ -24,7 +27,9 @@ several tasks.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +39,10 @@ from farebox import schemas
 from farebox.session import cut_lineage
 
 
+# File that marks a partition without rows; Spark skips names like this, and new rows replace the whole folder.
+EMPTIED = "_emptied"
+
+
 @dataclass(frozen=True)
 class TableSpec:
     schema: StructType
@@ -51,6 +60,9 @@ TABLES: dict[str, TableSpec] = {
     "staged_trips": TableSpec(schemas.STAGED, "source_file", ("pickup_date",)),
     "trip_summary": TableSpec(schemas.SUMMARY, "pickup_date"),
     "zone_metrics": TableSpec(schemas.ZONE_METRICS, None),
+    "zone_shares": TableSpec(schemas.ZONE_SHARES, "source_file"),
+    "trip_sketches": TableSpec(schemas.TRIP_SKETCHES, "source_file"),
+    "daily_zone_metrics": TableSpec(schemas.ZONE_METRICS, "pickup_date"),
 }
 
 
@@ -68,11 +80,26 @@ class Warehouse:
         """Whether the table has been written (a file-system check, no listing job)."""
         return self._path_exists(self.path(name))
 
-    def _path_exists(self, path: str) -> bool:
+    def _open(self, path: str) -> tuple:
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def _path_exists(self, path: str) -> bool:
+        fs, path = self._open(path)
         return bool(fs.exists(path))
 
+    def partition_keys(self, name: str) -> list[str]:
+        """Values of the partition column, from the table's folder names; no rows are read.
+
+        Keys that ``replace_keys`` emptied are left out; it marks their folders.
+        """
+        if not self.exists(name):
+            return []
+        fs, path = self._open(self.path(name))
+        start = f"{TABLES[name].partition}="
+        folders = [s.getPath() for s in fs.listStatus(path) if s.isDirectory() and s.getPath().getName().startswith(start)]
+        return sorted(unquote(f.getName().removeprefix(start)) for f in folders if not self._path_exists(f"{f}/{EMPTIED}"))
+
     def empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], TABLES[name].schema)
 
@@ -128,6 +155,27 @@ class Warehouse:
         for key in sorted({str(k) for k in keys} - present):
             if self._has_partition(name, key):
                 empty.write.mode("overwrite").parquet(self._partition_path(name, key))
+                fs, mark = self._open(f"{self._partition_path(name, key)}/{EMPTIED}")
+                fs.create(mark, True).close()
+
+    def merge_groups(self, name: str, groups: DataFrame, keys: Sequence[str], batch: str) -> None:
+        """Puts changed groups of a micro-batch in place of those with the same keys; other partitions stay as they are.
+
+        The partitions that change are written whole to a folder beside the table first.  A batch that is
+        repeated after a crash takes them from there, since the table may have lost some by then.
+        ``batch`` names the micro-batch, also among those of other streams.
+        """
+        partition, beside = TABLES[name].partition, f"{self.path(name)}_changes"
+        done = self._path_exists(f"{beside}/_SUCCESS")
+        if not done or self.spark.read.parquet(beside).where(F.col("_batch") == batch).isEmpty():
+            groups = cut_lineage(groups)
+            changed = [r[0] for r in groups.select(partition).distinct().collect()]
+            if not changed:
+                return
+            stored = self.read(name).where(F.col(partition).isin(changed))
+            merged = stored.join(groups.select(*keys), list(keys), "left_anti").unionByName(groups)
+            merged.withColumn("_batch", F.lit(batch)).write.mode("overwrite").parquet(beside)
+        self.replace_partitions(name, self.spark.read.parquet(beside).drop("_batch"))
 
     def _partition_path(self, name: str, key: str) -> str:
         """Folder of a partition; Spark writes special characters of its value as %XX."""

@@ -75,6 +75,4 @@ def stream_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_zone_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The zone mart kept by a stream over the staged table joined to the static zones."""
-    return _mart_over_staged_loads(spark, tables_dir, "stream-zones", streams.stream_zone_metrics).read(
-        "zone_metrics"
-    )
+    return _mart_over_staged_loads(spark, tables_dir, "stream-zones", streams.stream_zone_metrics).read("daily_zone_metrics")

@@ -9,11 +9,11 @@
   emitted twice, even when a batch is replayed after a failure, and no
   per-key state store is needed: keys include the file name, so the staged
   table itself is the state.
-* ``stream_summary`` / ``stream_zone_metrics`` / ``stream_daily_trend``:
-  staged table -> mart.  A stateful aggregation keeps one additive row per
-  mart group (bounded by dates x groups, not by trips); every trigger writes
-  the complete mart, so late trips update old dates and a replayed trigger
-  rewrites the same table.
+* ``stream_summary`` / ``stream_zone_metrics``: staged table -> mart.  A stateful
+  aggregation keeps one additive row per mart group (bounded by dates x groups, not by
+  trips).  Every trigger emits the groups that changed and replaces their dates; the
+  files of all other dates stay as they are, and late trips update old dates.
+* ``stream_daily_trend``: staged table -> one row per date, written whole.
 
 Every stream runs with ``availableNow``: it takes what has arrived and stops,
 which is how a scheduled job runs it; the checkpoint carries it to the next run.
@@ -118,25 +118,25 @@ def _staged_stream(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def stream_summary(spark: SparkSession, wh: Warehouse, zones: DataFrame, checkpoint: str) -> None:
-    """Maintains ``trip_summary`` from the staged stream; every trigger writes the whole mart."""
+    """Maintains ``trip_summary`` from the staged stream; every trigger replaces the dates with new trips."""
     enriched = marts.enrich_pickup_zones(_staged_stream(spark, wh), broadcast_if_small(zones), small_zones=False)
     units = marts.summary_units(enriched)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        wh.write_whole("trip_summary", marts.finish_summary(batch))
+        wh.merge_groups("trip_summary", marts.finish_summary(batch), schemas.SUMMARY_KEYS, f"{checkpoint}/{batch_id}")
 
-    _run(units.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint)
+    _run(units.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
 
 
 def stream_zone_metrics(spark: SparkSession, wh: Warehouse, zones: DataFrame, checkpoint: str) -> None:
-    """Maintains ``zone_metrics`` from the staged stream joined to the static zone table."""
+    """Maintains ``daily_zone_metrics``, the zone metrics stored by date, from the staged stream joined to the static zone table."""
     enriched = marts.enrich_pickup_zones(_staged_stream(spark, wh), broadcast_if_small(zones), small_zones=False)
     units = marts.zone_metrics_units(enriched)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        wh.write_whole("zone_metrics", marts.finish_zone_metrics(batch))
+        wh.merge_groups("daily_zone_metrics", marts.finish_zone_metrics(batch), schemas.ZONE_METRICS_KEYS, f"{checkpoint}/{batch_id}")
 
-    _run(units.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint)
+    _run(units.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
 
 
 def stream_daily_trend(spark: SparkSession, wh: Warehouse, out_dir: str, checkpoint: str) -> None:

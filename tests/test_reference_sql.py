@@ -16,7 +16,7 @@ import pytest
 from farebox.plans import queries as q
 from farebox.plans import reference_sql as sql
 
-TABLES = ["yellow_trips", "taxi_zones", "landing_files", "loaded_files", "revised_trips"]
+TABLES = ["yellow_trips", "taxi_zones", "landing_files", "loaded_files", "revised_trips", "month_revisions"]
 
 CASES = {
     "clean_trip_rows": (q.clean_trip_rows, sql.CLEAN_TRIP_ROWS_SQL),
@@ -41,6 +41,9 @@ CASES = {
     "demand_heatmap_filtered": (q.demand_heatmap_filtered, sql.DEMAND_HEATMAP_FILTERED_SQL),
     "filter_domains": (q.filter_domains, sql.FILTER_DOMAINS_SQL),
     "top_zones": (q.top_zones, sql.TOP_ZONES_SQL),
+    "reload_newest_revisions": (q.reload_newest_revisions, sql.RELOAD_NEWEST_REVISIONS_SQL),
+    "needed_lookback": (q.needed_lookback, sql.NEEDED_LOOKBACK_SQL),
+    "unusual_zone_days": (q.unusual_zone_days, sql.UNUSUAL_ZONE_DAYS_SQL),
     "top_zones_filtered": (q.top_zones_filtered, sql.TOP_ZONES_FILTERED_SQL),
 }
 

@@ -166,9 +166,9 @@ class Warehouse:
         ``batch`` names the micro-batch, also among those of other streams.
         """
         partition, beside = TABLES[name].partition, f"{self.path(name)}_changes"
+        groups = cut_lineage(groups)  # also when repeated: a stream's state is only kept if its batch runs
         done = self._path_exists(f"{beside}/_SUCCESS")
         if not done or self.spark.read.parquet(beside).where(F.col("_batch") == batch).isEmpty():
-            groups = cut_lineage(groups)
             changed = [r[0] for r in groups.select(partition).distinct().collect()]
             if not changed:
                 return

@@ -108,7 +108,7 @@ def test_exact_sum_is_independent_of_order(spark):
     assert empty is None
 
 
-def test_double_text_matches_sql_text_forms(spark):
+def test_double_text_is_plain_at_every_size(spark):
     from farebox.functions.text import double_text
 
     cases = [
@@ -117,14 +117,15 @@ def test_double_text_matches_sql_text_forms(spark):
         (0.0005, "0.0005"),
         (1e-4, "0.0001"),
         (1.2345678901234567e-4, "0.00012345678901234567"),
-        (1e-5, "1e-05"),
-        (1.5e-7, "1.5e-07"),
+        (1e-5, "0.00001"),
+        (-1.5e-7, "-0.00000015"),
         (1e7, "10000000.0"),
         (-1e7, "-10000000.0"),
         (12345678.9, "12345678.9"),
         (1.5e15, "1500000000000000.0"),
-        (1e16, "1e+16"),
-        (1e30, "1e+30"),
+        (1e16, "10000000000000000.0"),
+        (1.25e30, "1250000000000000000000000000000.0"),
+        (0.0, "0.0"),
         (-0.0, "-0.0"),
         (float("inf"), "inf"),
         (float("-inf"), "-inf"),

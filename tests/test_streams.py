@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from trip_rows import raw_frame, raw_row
+from pathlib import Path
 
+import pytest
+from trip_rows import raw_frame, raw_row, ts, zones_frame
+
+from farebox.operators import marts, staging
+from farebox.sources.warehouse import Warehouse
 from farebox.streaming import streams
 
 
@@ -29,3 +34,38 @@ def test_file_ledger_records_each_file_once(spark, tmp_path, monkeypatch):
     assert [(r.file_name, r.row_count) for r in found] == list(zip(names, [3, 1, 2]))
     assert len({r.batch_id for r in found}) == 3 and max(r.batch_id for r in found) == found[2].batch_id
     assert all(r.loaded_at is not None for r in found)
+
+
+@pytest.mark.parametrize("table", ["trip_summary", "daily_zone_metrics"])
+def test_streamed_marts_rewrite_only_changed_dates(spark, tmp_path, table, monkeypatch):
+    wh, zones = Warehouse(spark, str(tmp_path / "wh")), zones_frame(spark, [(10, "Alderside", "Mill Row")])
+    run, build = (streams.stream_summary, marts.trip_summary) if table == "trip_summary" else (streams.stream_zone_metrics, marts.zone_metrics)
+
+    def trip(day: int, hour: int, month: int, **values):
+        times = {"tpep_pickup_datetime": ts(f"2025-01-{day:02d} {hour:02d}:00:00"), "tpep_dropoff_datetime": ts(f"2025-01-{day:02d} {hour:02d}:09:00")}
+        return raw_row(**times, source_file=f"yellow_tripdata_2025-{month:02d}.parquet", **values)
+
+    first = [trip(5, 8, 1), trip(6, 8, 1), trip(6, 9, 1, PULocationID=99)]
+    late = [trip(6, 8, 2, tip_amount=0.1), trip(7, 8, 2)]
+    wh.append("staged_trips", staging.stage_trips(raw_frame(spark, first)))
+    run(spark, wh, zones, str(tmp_path / "checkpoint"))
+    fifth = sorted(Path(wh.path(table), "pickup_date=2025-01-05").glob("*.parquet"))
+
+    # The second batch stops after the sixth has gone from the table, and is repeated.
+    wh.append("staged_trips", staging.stage_trips(raw_frame(spark, late)))
+    replace = Warehouse.replace_partitions
+
+    def lose_dates(self, name, df):
+        replace(self, name, df.limit(0))
+        for f in Path(wh.path(table), "pickup_date=2025-01-06").glob("*"):
+            f.unlink()
+        raise RuntimeError("made-up crash")
+
+    with monkeypatch.context() as m:
+        m.setattr(Warehouse, "replace_partitions", lose_dates)
+        with pytest.raises(Exception, match="made-up crash"):
+            run(spark, wh, zones, str(tmp_path / "checkpoint"))
+    run(spark, wh, zones, str(tmp_path / "checkpoint"))
+    expected = build(staging.stage_trips(raw_frame(spark, first + late)), zones)
+    assert sorted(map(tuple, wh.read(table).collect())) == sorted(map(tuple, expected.collect()))
+    assert sorted(Path(wh.path(table), "pickup_date=2025-01-05").glob("*.parquet")) == fifth

@@ -112,6 +112,8 @@ def _rows(names: list[str], rows: list[tuple], kinds: list[pa.DataType]) -> pa.T
 
 def _split(bucket: np.ndarray, *columns: np.ndarray):
     """Bucket number and columns of each run of equal numbers, after sorting by them."""
+    if not len(bucket):
+        return
     order = np.argsort(bucket, kind="stable")
     starts = _groups(bucket[order])
     for a, b in zip(starts, np.append(starts[1:], len(bucket)), strict=True):

@@ -26,8 +26,8 @@ SAMPLE_TEXTS, SAMPLE_CHARS = 64, 1024
 #: Bytes compressed at once. In longer runs a text explains itself and the dictionary counts for less.
 BLOCK = 2048
 LEVEL = 6
-#: Texts whose margin is below this are rejected, unless they are too short for a margin to mean anything.
-MIN_MARGIN, MIN_BYTES = 0.01, 128
+#: Texts whose margin is below this are rejected.
+MIN_MARGIN = 0.01
 
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -85,7 +85,7 @@ def identify(text: str, dictionaries: LanguageDictionaries) -> tuple[str, float,
     best, lang = min(sizes, key=lambda s: s[0])
     others = [size for size, other in sizes if other != lang]
     margin = (min(others) - best) / min(others) if others else 1.0
-    return lang, 1 - 0.5 * math.exp(-30 * margin), margin >= MIN_MARGIN or len(raw) < MIN_BYTES
+    return lang, 1 - 0.5 * math.exp(-30 * margin), margin >= MIN_MARGIN
 
 
 def add_language(df: DataFrame, dictionaries: LanguageDictionaries, text_col: str = "text", lang_col: str = "lang_pred", score_col: str = "score", accepted_col: str = "accepted") -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -81,16 +82,31 @@ class TokenFile:
         return out
 
 
+#: Words that are encoded in one go, with a special token after each.
+WORDS_AT_ONCE = 400
+
+
 @lru_cache(maxsize=2)
 def _tokenizer(model: str) -> WordTable:
     """Words between blanks are encoded alone, which the tokenizer does, too, as it drops white space."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(model)
+    marks = [(t.content, i) for i, t in tokenizer.get_added_tokens_decoder().items() if t.special and not (t.normalized or t.lstrip or t.rstrip or t.single_word)]
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        return np.fromiter((i for ids in found for i in ids), np.int32), np.fromiter(map(len, found), np.int64, len(found))
+        def ids_of(texts: list[str]) -> list[list[int]]:
+            return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+        if marks:
+            mark, mark_id = min(marks)
+            texts = ["".join([w + mark for w in words[k : k + WORDS_AT_ONCE]]) for k in range(0, len(words), WORDS_AT_ONCE)]
+            if sum(t.count(mark) for t in texts) == len(words):
+                ids = np.fromiter(chain.from_iterable(ids_of(texts)), np.int32)
+                ends = np.flatnonzero(ids == mark_id)
+                return ids[ids != mark_id], np.diff(ends, prepend=-1) - 1
+        found = ids_of(words)  # a word holds the special token itself
+        return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
 
     return WordTable(encode)
 

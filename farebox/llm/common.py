@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -29,6 +30,13 @@ def text_chunks(texts: list, chars: int = CHUNK_CHARS) -> Iterator[slice]:
         yield slice(start, len(texts))
 
 
+def release_memory() -> None:
+    """Gives memory that is free again back to the system, since Python workers live on between tasks."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def add_text_columns(
     df: DataFrame,
     text_col: str,
@@ -50,6 +58,7 @@ def add_text_columns(
                 rows = batch.slice(part.start, part.stop - part.start)
                 new = compute(texts[part])
                 yield pa.RecordBatch.from_arrays([rows.column(f.name) for f in kept] + [new[n] for n in names], [f.name for f in kept] + names)
+        release_memory()
 
     return df.mapInArrow(run, T.StructType(kept + fields))
 

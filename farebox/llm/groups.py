@@ -84,9 +84,11 @@ def group_by_links(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]
     that no link within a bucket is lost.
     """
     parts = members.count() // PART_LINKS + 1
-    links = cut_lineage(confirm(cut_lineage(_first_pairs(members).coalesce(parts))).coalesce(parts))
+    pairs = cut_lineage(_first_pairs(members).coalesce(parts))
+    # Written before there are fewer parts, so that many tasks compare the pairs.
+    links = cut_lineage(cut_lineage(confirm(pairs)).coalesce(parts))
     groups = None if links.isEmpty() else link_groups(links)
-    links = cut_lineage(_links_apart(members, groups, profiles, alike).coalesce(parts))
+    links = cut_lineage(cut_lineage(_links_apart(members, groups, profiles, alike)).coalesce(parts))
     if not links.isEmpty():
         groups = link_groups(links) if groups is None else _join_groups(groups, links, parts)
     return groups if groups is not None else members.select("id", F.col("id").alias("group")).limit(0)

@@ -7,8 +7,8 @@ from itertools import chain
 
 import numpy as np
 
-#: Ids that a table may hold before it is emptied.
-MOST_IDS = 4_000_000
+#: Ids that a table may hold before it is emptied.  Python workers keep their tables between tasks, so this bounds their memory.
+MOST_IDS = 1_000_000
 
 
 class WordTable:
@@ -26,7 +26,7 @@ class WordTable:
         """Ids of all texts, given as lists of words, one after the other, and how many each text has."""
         if len(self.flat) > MOST_IDS:
             self._clear()
-        new = sorted(set().union(*texts) - self.index.keys())
+        new = list(set().union(*texts) - self.index.keys())
         if new:
             flat, counts = self.encode(new)
             self.index.update(zip(new, range(len(self.index), len(self.index) + len(new)), strict=True))

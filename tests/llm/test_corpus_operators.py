@@ -7,9 +7,11 @@ import os
 import random
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from corpus_rows import no_documents, odd_documents, sentence
+from farebox.llm import repeats, token_files
 from farebox.llm.archives import CaptureIndex, read_archives, write_archives
 from farebox.llm.chats import escape, format_chats, read_turns, summarise_chats, unescape, windows
 from farebox.llm.groups import link_groups
@@ -55,6 +57,16 @@ def test_repeated_passages_go_from_later_documents(spark):
         bytes(r["kept"]).decode()
 
 
+@pytest.mark.parametrize("block", [64_000_000, 700])
+def test_nothing_repeats(spark, monkeypatch, block):
+    """Short texts only, then long ones without a common passage, then copies in some blocks alone."""
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", block)
+    short, long = ["tiny", "", "also tiny"], [sentence(k, 40) for k in range(6)]
+    for texts in (short, short + long, short + long + short * 3 + [long[5]]):
+        found = {r["doc_id"]: bytes(r["kept"]) for r in remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+        assert sorted(found.items()) == _without_repeats([(i, t.encode()) for i, t in enumerate(texts)])
+
+
 def test_repeats_in_odd_documents(spark):
     docs = odd_documents(spark)
     rows = [(-1 if r["doc_id"] is None else r["doc_id"], (r["text"] or "").encode()) for r in docs.collect()]
@@ -106,6 +118,16 @@ def test_links_become_groups(spark):
     assert found == {k: 5 for k in range(10, 31)} | {41: 40, 42: 40}
 
 
+@pytest.mark.parametrize("other", [[], ["a<|startoftext|>b", "<|endoftext|>"]])
+def test_words_encoded_together_equal_those_encoded_alone(monkeypatch, other):
+    monkeypatch.setattr(token_files, "WORDS_AT_ONCE", 7)
+    library, texts = Tokenizer.from_file(WORDS), [[*sentence(k, 30, "fr").split(" "), "", "e\u0301t\u00e9", "\u65e5\u672c\u8a9e", "<|", "|>", "don't", "x" * 300, *other] for k in range(5)]
+    with open(WORDS, encoding="utf-8") as f:
+        ids, counts = token_files._tokenizer(f.read() + " " * len(other)).ids(texts)
+    expected = [library.encode(" ".join(t), add_special_tokens=False).ids for t in texts]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
 def test_token_files_give_back_every_token(spark, tmp_path):
     docs, folder, library = odd_documents(spark), str(tmp_path / "tokens"), Tokenizer.from_file(WORDS)
     write_token_files(docs, folder, WORDS, end_id=1)

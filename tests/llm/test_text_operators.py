@@ -51,6 +51,15 @@ def test_languages_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in add_language(odd_documents(spark), nothing).collect()} == {"und"}
 
 
+def test_narrow_margins_are_rejected_at_any_length(spark):
+    """Made-up texts of two languages; the odd ones are in neither."""
+    rows = [(sentence(k, 60, lang), lang) for k in range(40) for lang in ("en", "fr")]
+    model = fit_dictionaries(spark.createDataFrame(rows, "text string, lang string"))
+    texts = [("42 zz",), ("qzk",), ("jkx vwb " * 300,), (sentence(90, 8),), (sentence(91, 400, "fr"),)]
+    found = {r["text"]: r["accepted"] for r in add_language(spark.createDataFrame(texts, "text string"), model).collect()}
+    assert [found[t] for t, in texts] == [False, False, False, True, True]
+
+
 def test_copies_do_not_fill_the_sample_of_a_language(spark):
     texts = [sentence(k, 20) for k in range(10)]
     labelled = spark.createDataFrame([(t, "en") for t in texts for _ in range(70)], "text string, lang string")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Characters that one step works on; bounds the memory of a task. A longer text is a step of its own.
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 500_000
 
 #: Type of a column of places in a text.
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
@@ -37,6 +37,12 @@ def release_memory() -> None:
         trim(0)
 
 
+def released(table: pa.Table) -> pa.Table:
+    """The result of a group, after what made it has been given back."""
+    release_memory()
+    return table
+
+
 def add_text_columns(
     df: DataFrame,
     text_col: str,

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm.common import released
 from farebox.session import broadcast_if_small, cut_lineage
 
 #: Links in one partition. Links are few next to the rows that they are from, so they take fewer tasks.
@@ -72,7 +73,7 @@ def _links_apart(members: DataFrame, groups: DataFrame | None, profiles: DataFra
                     joined[np.isin(joined, found)] = found[0]
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-    return cells.join(profiles, "id").groupBy("cell").applyInArrow(compare, "a long, b long").distinct()
+    return cells.join(profiles, "id").groupBy("cell").applyInArrow(lambda cell: released(compare(cell)), "a long, b long").distinct()
 
 
 def group_by_links(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], profiles: DataFrame, alike: Alike) -> DataFrame:

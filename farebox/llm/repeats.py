@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.llm.common import SPANS, block_count, text_chunks
+from farebox.llm.common import SPANS, block_count, released, text_chunks
 from farebox.llm.suffixes import common_prefixes, eight_bytes, join_texts, suffix_array
 from farebox.llm.words import BYTE_VALUES, mix
 
@@ -283,18 +283,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     blocks = block_count(rows, F.octet_length("raw"), BLOCK_BYTES)
     buckets = blocks * BLOCK_BYTES // BUCKET_BYTES + 1
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    anchors = rows.groupBy("block").applyInArrow(lambda t: _block_anchors(t, buckets), "bucket int, block int, anchors binary")
-    shared = anchors.groupBy("bucket").applyInArrow(_shared_anchors, "bucket int, block int, anchors binary")
+    anchors = rows.groupBy("block").applyInArrow(lambda t: released(_block_anchors(t, buckets)), "bucket int, block int, anchors binary")
+    shared = anchors.groupBy("bucket").applyInArrow(lambda t: released(_shared_anchors(t)), "bucket int, block int, anchors binary")
     segments = (
         rows.groupBy("block")
         .cogroup(shared.groupBy("block"))
-        .applyInArrow(lambda t, s: _block_segments(t, s, buckets), "bucket int, block int, texts binary, lengths binary, keys binary, first_ids binary, last_ids binary")
+        .applyInArrow(lambda t, s: released(_block_segments(t, s, buckets)), "bucket int, block int, texts binary, lengths binary, keys binary, first_ids binary, last_ids binary")
     )
-    owners = segments.groupBy("bucket").applyInArrow(_first_owners, "block int, keys binary, offsets binary, counts binary, ids binary")
+    owners = segments.groupBy("bucket").applyInArrow(lambda t: released(_first_owners(t)), "block int, keys binary, offsets binary, counts binary, ids binary")
     result = T.StructType([rows.schema["row"], T.StructField("n_bytes", T.LongType()), T.StructField("removed", SPANS), T.StructField("kept", T.BinaryType())])
     found = (
         rows.groupBy("block")
         .cogroup(owners.groupBy("block"))
-        .applyInArrow(lambda t, o: _remove(t, o, whole_characters), result)
+        .applyInArrow(lambda t, o: released(_remove(t, o, whole_characters)), result)
     )
     return found.select("row.*", "n_bytes", "removed", "kept")

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.common import text_chunks
+from farebox.llm.common import release_memory, released, text_chunks
 from farebox.session import broadcast_if_small, cut_lineage
 
 #: For every Latin-1 character the letter that stands for it in a word, or a blank outside words: À to ÿ as they are, A to Z in lower case.
@@ -32,11 +32,11 @@ BRANCH_COUNTS = 2
 #: Words of a node of the trie that aren't arranged any further.
 LEAF_WORDS = 24
 #: Pairs that are compared at once, and letters of words that are compared side by side; longer ones are compared one by one.
-PAIRS, SHORT = 400_000, 31
+PAIRS, SHORT = 200_000, 31
 #: Make one number of the counts that name a branch.
 BRANCH_FACTORS = np.array([1 << (32 * i) for i in range(BRANCH_COUNTS)][::-1], np.int64)
 #: Different words that a task counts before it hands them on, and words in one block of a branch.
-COUNTED_WORDS, BLOCK_WORDS = 400_000, 150_000
+COUNTED_WORDS, BLOCK_WORDS = 200_000, 100_000
 MIN_LETTERS, MIN_TIMES = 7, 2
 #: A common spelling occurs so many times as often as its variant, at least.
 MIN_RATIO = 10
@@ -61,6 +61,8 @@ def count_words(docs: DataFrame, text_col: str = "text", min_letters: int = MIN_
                     yield held()
                     found.clear()
         yield held()
+        found.clear()
+        release_memory()
 
     return docs.select(text_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -216,7 +218,7 @@ def find_near_words(words: DataFrame) -> DataFrame:
     dealt = places.join(broadcast_if_small(blocks), "branch").select("branch", "stored", "word", "n", F.pmod(F.xxhash64("word"), own).alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), other - 1)).alias("other"))
     cell = [F.when(F.col("stored"), F.col(a)).otherwise(F.col(b)) for a, b in (("own", "other"), ("other", "own"))]
     cells = dealt.select("branch", "stored", "word", "n", cell[0].alias("store"), cell[1].alias("visit"))
-    found = cells.groupBy("branch", "store", "visit").applyInArrow(_search, "word string, n_near long, less long, other string")
+    found = cells.groupBy("branch", "store", "visit").applyInArrow(lambda cell: released(_search(cell)), "word string, n_near long, less long, other string")
     best = found.groupBy("word").agg(F.sum("n_near").alias("n_near"), F.min(F.struct("less", "other")).alias("best"))
     return best.select("word", "n_near", (-F.col("best.less")).alias("other_n"), F.col("best.other").alias("other"))
 

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators import analytics, audits, forecast, marts, quality, sketches
+from farebox.operators import analytics, audits, fleet, forecast, marts, quality, sketches
 from farebox.operators import staging as stg
 from farebox.plans import warehouse_jobs as jobs
 from farebox.session import new_work_dir
@@ -503,3 +503,17 @@ def zone_flows(spark: SparkSession, d: str) -> DataFrame:
 def check_unique_zone_ids(spark: SparkSession, d: str) -> DataFrame:
     """Zone ids that a new supply of the zone lookup has more than once."""
     return quality.check_unique(tables.read_table(spark, d, tables.RESUPPLIED_ZONES), "LocationID")
+
+
+def trips_underway(spark: SparkSession, d: str) -> DataFrame:
+    """The largest number of trips underway at once, for every date and hour."""
+    return fleet.trips_underway(_staged(spark, d))
+
+
+def apply_zone_resupply(spark: SparkSession, d: str) -> DataFrame:
+    """Zone metrics after a new supply of the zone lookup has been put into use."""
+    wh = _warehouse(spark, "resupply")
+    jobs.load_zones(wh, _zones(spark, d))
+    jobs.run_transformations(wh, _raw(spark, d), full_refresh=True)
+    jobs.resupply_zones(wh, tables.read_table(spark, d, tables.RESUPPLIED_ZONES))
+    return wh.read("zone_metrics")

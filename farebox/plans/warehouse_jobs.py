@@ -83,6 +83,25 @@ def load_zones(wh: Warehouse, zones: DataFrame) -> None:
     wh.write_whole("zones", marts.zone_lookup(zones))
 
 
+def resupply_zones(wh: Warehouse, supplied: DataFrame) -> None:
+    """Puts a new supply of the zone lookup into use and carries its names into both marts, for all dates.
+
+    Rows of one zone id that differ in borough or zone contradict each other: they go to
+    ``zone_quarantine`` with all their columns, and the id keeps the row it has, if any.  Rows without
+    an id go there, too.  Ids that the supply lacks leave the table.  Doing the same again changes nothing,
+    and a run that stopped half-way is mended by another.
+    """
+    names = marts.zone_lookup(supplied).distinct().groupBy("LocationID")
+    names = cut_lineage(names.agg(F.count(F.lit(1)).alias("n"), F.first(F.struct("Borough", "Zone")).alias("names")))
+    agreed = names.where("n = 1 and LocationID is not null").select("LocationID", "names.*")
+    kept = wh.read("zones").join(names.where("n > 1"), "LocationID", "left_semi")
+    zones = cut_lineage(agreed.unionByName(kept))  # the table is read and replaced
+    wh.write_whole("zone_quarantine", supplied.join(agreed, supplied["LocationID"].cast("int") == agreed["LocationID"], "left_anti"))
+    wh.write_whole("zones", zones)
+    build_summary(wh, wh.read("staged_trips"), zones)
+    refresh_zone_metrics(wh, [], zones)
+
+
 # ---------------------------------------------------------------- staging
 
 

@@ -5,6 +5,7 @@
 | raw_trips      | source_file    | per-file replace (a retry rewrites the file) |
 | loaded_files   | file_name      | per-file replace (one ledger row per file)   |
 | zones          | -              | whole                                        |
+| zone_quarantine | -             | whole (supplied zones that contradict each other) |
 | staged_trips   | source_file    | whole, or per-file replace                   |
 | trip_summary   | pickup_date    | whole, or per-date replace (the lookback)    |
 | zone_metrics   | -              | whole                                        |
@@ -56,6 +57,7 @@ TABLES: dict[str, TableSpec] = {
     "raw_trips": TableSpec(schemas.RAW, "source_file", extras=True),
     "loaded_files": TableSpec(schemas.LEDGER, "file_name"),
     "zones": TableSpec(schemas.ZONES, None),
+    "zone_quarantine": TableSpec(schemas.ZONES, None, extras=True),
     # clustered by date inside each file so date filters skip row groups
     "staged_trips": TableSpec(schemas.STAGED, "source_file", ("pickup_date",)),
     "trip_summary": TableSpec(schemas.SUMMARY, "pickup_date"),

@@ -1,14 +1,17 @@
-"""Licence notices in documents, found by words and confirmed by conditional compression.
+"""Licence texts and notices in documents, found by conditional compression.
 
-A notice is a place where all words of a known wording follow each other, perhaps with a few others
-between them; line ends and comment marks don't matter.  The place is compressed alone and with the
-wording as a zstandard dictionary, and it counts only if the wording makes it notably smaller.
+Blocks of words around licence terms are compressed alone and with each known text as a zstandard
+dictionary.  The texts that save much of their own size are ranked by it, and each is then compared
+with the block word by word: it counts if hardly a word is missing, added or changed.  Line ends, case,
+punctuation and comment marks don't matter.
 """
 
 from __future__ import annotations
 
 import re
+from difflib import SequenceMatcher
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
@@ -16,88 +19,128 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from farebox.llm.common import add_text_columns
+from farebox.llm.licence_texts import TEXTS
 
-#: Usual wordings of licence notices by SPDX identifier.
-WORDINGS = {
-    "AGPL-3.0": ["licensed under the GNU Affero General Public License, version 3"],
-    "Apache-2.0": ["licensed under the Apache License, Version 2.0", "released under the Apache License 2.0"],
-    "BSD-2-Clause": ["licensed under the BSD 2-Clause License", "released under the Simplified BSD License"],
-    "BSD-3-Clause": ["licensed under the BSD 3-Clause License", "Use of this source code is governed by a BSD-style license"],
-    "CC-BY-4.0": ["licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-SA-4.0": ["licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC0-1.0": ["dedicated to the public domain under CC0 1.0", "To the extent possible under law, the author has waived all copyright and related rights"],
-    "GPL-2.0": ["licensed under the GNU General Public License, version 2", "under the terms of the GNU General Public License version 2"],
-    "GPL-3.0": ["licensed under the GNU General Public License, version 3", "under the terms of the GNU General Public License version 3"],
-    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
-    "LGPL-3.0": ["licensed under the GNU Lesser General Public License, version 3"],
-    "MIT": ["licensed under the MIT License", "released under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0", "licensed under the Mozilla Public License 2.0"],
-    "Unlicense": ["This is free and unencumbered software released into the public domain"],
-}
-
-#: How much smaller a wording must make a notice, as a share of the notice alone.
-MIN_GAIN = 0.15
-#: Characters that a notice can have at most.
-NOTICE_CHARS = 600
-
-_CUE = re.compile(r"licen[cs]e|permission|public\W+domain|copyright", re.IGNORECASE)
+#: Share of its own compressed size that a text must save in a block to be compared with it; short notices inside long blocks save 0.28 at least.
+MIN_GAIN = 0.1
+#: Words of a text for each one that may be missing; as many others and two more may stand between them.
+WORDS_PER_CHANGE = 10
+#: Words that tell names of licences apart, so none may be added.
+NAME_WORDS = {"affero", "lesser", "library", "noncommercial", "sharealike", "noderivatives"}
+
+_CUE = re.compile(r"licen[cs]|permi(?:ssion|tted)|copyright|domain|redistribut", re.IGNORECASE)
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 
-NOTICES = T.ArrayType(T.StructType([T.StructField("licence", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()), T.StructField("gain", T.DoubleType()), T.StructField("other_words", T.IntegerType())]))
-_ARROW = pa.list_(pa.struct([("licence", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("gain", pa.float64()), ("other_words", pa.int32())]))
+_FIELDS = [
+    ("licence", pa.string(), T.StringType()),
+    ("start", pa.int32(), T.IntegerType()),
+    ("end", pa.int32(), T.IntegerType()),
+    ("gain", pa.float64(), T.DoubleType()),
+    ("other_words", pa.int32(), T.IntegerType()),
+    ("missing_words", pa.int32(), T.IntegerType()),
+]
+_ARROW = pa.list_(pa.struct([(name, kind) for name, kind, _ in _FIELDS]))
+NOTICES = T.ArrayType(T.StructType([T.StructField(name, kind) for name, _, kind in _FIELDS]))
+
+
+class Template(NamedTuple):
+    licence: str
+    words: list[str]
+    compressor: zstandard.ZstdCompressor
+    size: int  # compressed alone
+    missing: int  # words that may be missing
+    others: int  # words that may stand between them
+
 
+#: Ends each dictionary, as zstandard doesn't look up its last bytes.  Alone, it is the dictionary of the plain compressor.
+_FILLER = bytes(range(128, 144))
 
-def _compressor(sample: bytes | None) -> zstandard.ZstdCompressor:
-    data = {"dict_data": zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)} if sample else {}
-    return zstandard.ZstdCompressor(level=9, write_content_size=False, write_checksum=False, write_dict_id=False, **data)
+
+def _compressor(sample: bytes = b"") -> zstandard.ZstdCompressor:
+    """Compressors differ in their dictionary only, so that their sizes can be compared."""
+    sizes = zstandard.ZstdCompressionParameters.from_level(12, source_size=8192, dict_size=2048, write_content_size=False, write_checksum=False, write_dict_id=False)
+    return zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(sample + _FILLER, dict_type=zstandard.DICT_TYPE_RAWCONTENT), compression_params=sizes)
 
 
 @lru_cache(maxsize=1)
-def _wordings() -> tuple[zstandard.ZstdCompressor, list[tuple[str, list[str], zstandard.ZstdCompressor]]]:
-    known = [(licence, _WORD.findall(text.lower())) for licence, texts in WORDINGS.items() for text in texts]
-    return _compressor(None), [(licence, words, _compressor(" ".join(words).encode())) for licence, words in known]
-
-
-def _places(own: list[str], words: list[str]):
-    """First and last place of the words in their order, from each place where they can begin."""
-    first = -1
-    try:
-        while True:
-            first = last = own.index(words[0], first + 1)
-            try:
-                for word in words[1:]:
-                    last = own.index(word, last + 1, first + NOTICE_CHARS // 2)
-            except ValueError:
-                continue  # a word is missing here
-            yield first, last
-    except ValueError:
-        return
+def _templates() -> tuple[zstandard.ZstdCompressor, list[tuple[int, list[Template]]]]:
+    """Short texts and long ones, each with the most words that a notice of them can have."""
+    alone, found = _compressor(), []
+    for licence, texts in TEXTS.items():
+        for text in texts:
+            words = _WORD.findall(text.lower())
+            raw, missing = " ".join(words).encode(), len(words) // WORDS_PER_CHANGE
+            found.append(Template(licence, words, _compressor(raw), len(alone.compress(raw)), missing, missing + 2))
+    sizes = [[t for t in found if len(t.words) <= 25], [t for t in found if len(t.words) > 25]]
+    return alone, [(max(len(t.words) + t.others for t in some), some) for some in sizes]
+
+
+def _blocks(cues: list[int], reach: int, n_words: int):
+    """Ranges of words in which every notice of up to ``reach`` words around a cue lies whole."""
+    covered = -1
+    for cue in cues:
+        if cue > covered:
+            covered = cue + reach
+            yield max(0, cue - reach), min(n_words, covered + reach)
+
+
+def _compare(t: Template, own: list[str], lo: int, hi: int):
+    """First word, end, other and missing words of each place between ``lo`` and ``hi`` that has the template's wording."""
+    shortest = -(-(len(t.words) - t.missing) // (t.missing + t.others + 1))  # so long is a run of right words at least
+    todo = [(lo, hi)]
+    while todo:
+        lo, hi = todo.pop()
+        if hi - lo < shortest:
+            continue
+        run = SequenceMatcher(None, t.words, own[lo:hi], autojunk=False).find_longest_match()
+        if run.size < shortest:
+            continue
+        begin = lo + run.b - run.a
+        first, last = max(lo, begin - t.others), min(hi, begin + len(t.words) + t.others)
+        same = SequenceMatcher(None, t.words, own[first:last], autojunk=False).get_matching_blocks()[:-1]
+        right = {w for m in same for w in range(m.a, m.a + m.size)}
+        start, end = first + same[0].b, first + same[-1].b + same[-1].size
+        missing, others = len(t.words) - len(right), end - start - len(right)
+        lost = [w for i, w in enumerate(t.words) if i not in right]
+        if missing <= t.missing and others <= t.others and not any(c.isdigit() for w in lost for c in w):
+            if not NAME_WORDS.intersection(own[start:end]) - set(t.words):
+                yield start, end, others, missing
+        else:
+            start, end = lo + run.b, lo + run.b + run.size
+        todo += [(lo, start), (end, hi)]
 
 
 def find_notices(text: str) -> list[dict]:
-    """Licence, place, gain and number of other words of each notice in a text, in their order.
+    """Licence, place, gain, added and missing words of each notice in a text, in their order.
 
-    Of the wordings that end at the same word the one with the fewest other words counts.
+    ``gain`` is the share of its compressed size that the licence's wording saved.  Of notices that
+    overlap, the one with most words right counts.
     """
     if not _CUE.search(text):
         return []
     spans = [m.span() for m in _WORD.finditer(text)]
     own = [text[a:b].lower() for a, b in spans]
-    (alone, wordings), present, best = _wordings(), set(own), {}
-    for licence, words, compressor in wordings:
-        if not present.issuperset(words):
-            continue
-        for first, last in _places(own, words):
-            start, end = spans[first][0], spans[last][1]
-            if end - start > NOTICE_CHARS:
-                continue
-            raw = " ".join(own[first : last + 1]).encode()
-            gain = 1 - len(compressor.compress(raw)) / len(alone.compress(raw))
-            notice = {"licence": licence, "start": start, "end": end, "gain": gain, "other_words": last + 1 - first - len(words)}
-            if gain >= MIN_GAIN and (last not in best or (notice["other_words"], -gain) < (best[last]["other_words"], -best[last]["gain"])):
-                best[last] = notice
-    return [best[last] for last in sorted(best)]
+    cues = [i for i, w in enumerate(own) if _CUE.search(w)]
+    alone, sizes = _templates()
+    found = set()
+    for reach, templates in sizes:
+        for lo, hi in _blocks(cues, reach, len(own)):
+            raw = " ".join(own[lo:hi]).encode()
+            size = len(alone.compress(raw))
+            gains = sorted((((size - len(t.compressor.compress(raw))) / t.size, i) for i, t in enumerate(templates)), reverse=True)
+            for gain, i in gains:
+                if gain < MIN_GAIN:
+                    break
+                t = templates[i]
+                for start, end, others, missing in _compare(t, own, lo, hi):
+                    found.add((2 * (others + missing) - len(t.words), -gain, t.licence, start, end, others, missing))
+    kept: list[dict] = []
+    taken: set[int] = set()
+    for _, gain, licence, start, end, others, missing in sorted(found):
+        if taken.isdisjoint(range(start, end)):
+            taken.update(range(start, end))
+            kept.append({"licence": licence, "start": spans[start][0], "end": spans[end - 1][1], "gain": -gain, "other_words": others, "missing_words": missing})
+    return sorted(kept, key=lambda n: n["start"])
 
 
 def add_licence_notices(docs: DataFrame, text_col: str = "text", notices_col: str = "notices") -> DataFrame:

@@ -9,8 +9,9 @@ look at each level, without decoding a block.
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -82,37 +83,76 @@ class TokenFile:
         return out
 
 
-#: Words that are encoded in one go, with a special token after each.
+#: Words that are encoded in one go.
 WORDS_AT_ONCE = 400
 
 
+#: ASCII punctuation at the end of a word, right behind a letter or digit; a small \u0130 ends in a mark.
+_TAIL = re.compile(r"[!-/:-@\[-`{-~](?<=[^\W_\u0130].)[!-/:-@\[-`{-~]*$", re.MULTILINE)
+
+
 @lru_cache(maxsize=2)
 def _tokenizer(model: str) -> WordTable:
-    """Words between blanks are encoded alone, which the tokenizer does, too, as it drops white space."""
+    """Words between blanks are encoded alone, which the tokenizer does, too, as it drops white space.
+
+    It also parts letters from punctuation, so a word is encoded once for all marks that follow it.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(model)
     marks = [(t.content, i) for i, t in tokenizer.get_added_tokens_decoder().items() if t.special and not (t.normalized or t.lstrip or t.rstrip or t.single_word)]
-
-    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        def ids_of(texts: list[str]) -> list[list[int]]:
-            return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-        if marks:
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    last = np.array([i for token, i in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)], np.int32)
+
+    def ids_of(words: list[str], after: str) -> np.ndarray:
+        """Ids of many words, each with ``after`` behind it."""
+        texts = ["".join([w + after for w in words[k : k + WORDS_AT_ONCE]]) for k in range(0, len(words), WORDS_AT_ONCE)]
+        return np.fromiter(chain.from_iterable(e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)), np.int32)
+
+    def encode_letters(words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """Each word of letters has one id at least that ends a word; None if one has more."""
+        ids = ids_of(words, " ")
+        ends = np.flatnonzero(np.isin(ids, last, kind="table"))
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else None
+
+    def encode_any(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if marks and not any(min(marks)[0] in w for w in words):
             mark, mark_id = min(marks)
-            texts = ["".join([w + mark for w in words[k : k + WORDS_AT_ONCE]]) for k in range(0, len(words), WORDS_AT_ONCE)]
-            if sum(t.count(mark) for t in texts) == len(words):
-                ids = np.fromiter(chain.from_iterable(ids_of(texts)), np.int32)
-                ends = np.flatnonzero(ids == mark_id)
+            ids = ids_of(words, mark)
+            ends = np.flatnonzero(ids == mark_id)
+            if len(ends) == len(words):
                 return ids[ids != mark_id], np.diff(ends, prepend=-1) - 1
-        found = ids_of(words)  # a word holds the special token itself
+        found = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
 
-    return WordTable(encode)
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        letters = np.fromiter(map(str.isalpha, words), bool, len(words))
+        some = list(compress(words, letters))
+        found = encode_letters(some) if suffix and some else None
+        if found is None:
+            return encode_any(words)
+        rest = encode_any(list(compress(words, ~letters)))
+        counts = np.zeros(len(words), np.int64)
+        counts[letters], counts[~letters] = found[1], rest[1]
+        ids, from_letters = np.zeros(int(counts.sum()), np.int32), np.repeat(letters, counts)
+        ids[from_letters], ids[~from_letters] = found[0], rest[0]
+        return ids, counts
+
+    parts = WordTable(encode)
+
+    def encode_parts(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        joined = "\n".join(words)
+        if not any(mark in joined for mark, _ in marks):
+            joined = _TAIL.sub(r" \g<0>", joined)
+        return parts.ids_between_blanks(joined.split("\n"))
+
+    return WordTable(encode_parts)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
-    """Encodes all texts with a tokenizer that drops white space and writes them in ascending order of ids.
+    """Encodes all texts and writes their ids in ascending order of documents.
+
+    The tokenizer must drop white space and part letters and digits from punctuation.
 
     ``end_id`` follows each document.  A null text counts as empty, and a null id comes first.
     Each file holds a range of ids; ``folder/files`` lists them with the number of tokens before each.
@@ -125,7 +165,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         table = table.sort_by("id")
         texts, ids, counts = table.column("text").to_pylist(), [], []
         for part in text_chunks(texts):
-            found, n = _tokenizer(model).ids([t.replace("\n", " ").split(" ") for t in texts[part]])
+            found, n = _tokenizer(model).ids_between_blanks([t.replace("\n", " ") for t in texts[part]])
             ids.append(np.insert(found, np.cumsum(n), end_id))
             counts.append(n + 1)
         name = f"{table.column('block')[0].as_py():08d}.tokens"

@@ -121,9 +121,9 @@ def test_links_become_groups(spark):
 @pytest.mark.parametrize("other", [[], ["a<|startoftext|>b", "<|endoftext|>"]])
 def test_words_encoded_together_equal_those_encoded_alone(monkeypatch, other):
     monkeypatch.setattr(token_files, "WORDS_AT_ONCE", 7)
-    library, texts = Tokenizer.from_file(WORDS), [[*sentence(k, 30, "fr").split(" "), "", "e\u0301t\u00e9", "\u65e5\u672c\u8a9e", "<|", "|>", "don't", "x" * 300, *other] for k in range(5)]
+    library, texts = Tokenizer.from_file(WORDS), [[*sentence(k, 30, "fr").split(" "), "", "e\u0301t\u00e9", "\u65e5\u672c\u8a9e", "<|", "|>", "don't", "x" * 300, "end.", "(end).", "5%", "_.", "\u0130~", "\u0958", "e\u0301!", "\t", *other] for k in range(5)]
     with open(WORDS, encoding="utf-8") as f:
-        ids, counts = token_files._tokenizer(f.read() + " " * len(other)).ids(texts)
+        ids, counts = token_files._tokenizer(f.read() + " " * len(other)).ids_between_blanks([" ".join(t) for t in texts])
     expected = [library.encode(" ".join(t), add_special_tokens=False).ids for t in texts]
     assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == expected
 

@@ -14,6 +14,7 @@ import hashlib
 import re
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import groupby
 from urllib.parse import quote, unquote
 
@@ -43,10 +44,24 @@ def format_turn(role: str, text: str) -> str:
 
 
 def rough_tokens(text: str) -> int:
-    """Tokens of a text at four bytes each; a budget needs no exact count."""
+    """Tokens of a text at four bytes each, for use without a tokenizer; windows can then exceed their budget."""
     return len(text.encode()) // 4 + 1
 
 
+@lru_cache(maxsize=1)
+def _pieces(model: bytes):
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_proto=model)
+
+
+def piece_counter(model_path: str) -> Callable[[str], int]:
+    """Counts the tokens of a text by a SentencePiece model."""
+    with open(model_path, "rb") as f:
+        model = f.read()
+    return lambda text: len(_pieces(model).encode(text, num_threads=1))
+
+
 def windows(turns: Iterable[tuple[str, str]], budget: int = BUDGET, history: int = HISTORY, count: Callable[[str], int] = rough_tokens) -> Iterator[dict]:
     """Windows of one conversation; only the turns of the current one are held.
 
@@ -84,9 +99,11 @@ def windows(turns: Iterable[tuple[str, str]], budget: int = BUDGET, history: int
         yield window()
 
 
-def format_chats(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
+def format_chats(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY, count: Callable[[str], int] = rough_tokens) -> DataFrame:
     """Windows of all conversations, from columns ``conv_id``, ``turn``, ``role`` and ``text``.
 
+    ``count`` gives the tokens of a formatted turn, as ``piece_counter`` does for the tokenizer of a model.
+
     Turns are in the order of their number, those without one last, and those with equal numbers by role and text.  A null
     role or text counts as empty; rows with a null conversation id form one conversation.  Each
     window says how many of its first turns an earlier one has, and which characters count in the loss.
@@ -96,7 +113,7 @@ def format_chats(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY)
         rows = (r for batch in batches for r in batch.to_pylist())
         out = []
         for conv, own in groupby(rows, key=lambda r: r["conv_id"]):
-            for w in windows(((r["role"], r["text"]) for r in own), budget, history):
+            for w in windows(((r["role"], r["text"]) for r in own), budget, history, count):
                 out.append({"conv_id": conv, **w})
                 if len(out) == 500:
                     yield pa.RecordBatch.from_pylist(out, _WINDOW)

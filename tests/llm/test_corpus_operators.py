@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from corpus_rows import no_documents, odd_documents, sentence
 from farebox.llm import repeats, token_files
 from farebox.llm.archives import CaptureIndex, read_archives, write_archives
-from farebox.llm.chats import escape, format_chats, read_turns, summarise_chats, unescape, windows
+from farebox.llm.chats import escape, format_chats, piece_counter, read_turns, summarise_chats, unescape, windows
 from farebox.llm.groups import link_groups
 from farebox.llm.near_duplicates import group_near_duplicates
 from farebox.llm.repeats import remove_repeats
@@ -182,3 +182,23 @@ def test_chat_windows_give_back_every_turn(spark):
     found = {r["conv_id"]: r for r in summarise_chats(format_chats(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))).collect()}
     assert {i: (r["n_turns"], r["loss_chars"]) for i, r in found.items()} == {1: (2, 1), 2: (1, 0), None: (1, 0)}
     assert found[1]["turns_sha256"] == hashlib.sha256(b"user\na\nassistant\nb\n").hexdigest()
+
+
+def test_chat_windows_keep_to_the_tokens_of_a_tokenizer(spark):
+    """Made-up turns of digits, which take more tokens than their length suggests."""
+    count = piece_counter(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rows = [(1, k, "user" if k % 2 else "assistant", str(3**90)[: 10 + k]) for k in range(30)]
+    made = format_chats(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), budget=200, history=60, count=count).collect()
+    assert len(made) > 5 and all(count(w["text"]) <= 200 for w in made)
+    assert [t for w in sorted(made, key=lambda w: w["window"]) for t in read_turns(w.asDict())] == [(r[2], r[3]) for r in rows]
+
+
+def test_token_files_of_many_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "BLOCK_CHARS", 900)
+    library, texts = Tokenizer.from_file(WORDS), [sentence(k, k % 50) for k in range(60)]
+    write_token_files(spark.createDataFrame([(7 * k, t) for k, t in enumerate(texts)], "doc_id long, text string"), str(tmp_path / "t"), WORDS, end_id=1)
+    found = read_token_files(spark, str(tmp_path / "t")).orderBy("doc_id").collect()
+    expected = [[*library.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+    assert [np.frombuffer(r["tokens"], "<u4").tolist() for r in found] == expected
+    assert [r["start"] for r in found] == [sum(map(len, expected[:k])) for k in range(60)]
+    assert len(os.listdir(tmp_path / "t" / "tokens")) > 5

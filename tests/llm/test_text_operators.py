@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import pytest
 import sentencepiece
 
 from corpus_rows import no_documents, odd_documents, sentence
+from farebox.llm import contamination
 from farebox.llm.contamination import find_contamination
 from farebox.llm.fingerprints import BITS, add_fingerprint, fingerprints, group_near_fingerprints
 from farebox.llm.languages import add_language, fit_dictionaries
@@ -81,6 +83,35 @@ def test_contamination_counts_words_and_maps_spans(spark):
     assert find_contamination(odd_documents(spark), items.limit(0)).where("n_hit > 0").count() == 0
 
 
+@pytest.mark.parametrize("item_bytes", [16_000_000, 500])
+def test_contamination_equals_a_search_for_every_window(spark, monkeypatch, item_bytes):
+    """Made-up texts of few words, so that windows overlap; the items fill one automaton or many."""
+    monkeypatch.setattr(contamination, "ITEM_BYTES", item_bytes)
+    rng = random.Random(6)
+
+    def made(words: int) -> str:
+        return "".join(rng.choice(["a", "B", "é", "c3"]) + rng.choice([" ", ", ", "\n"]) for _ in range(words))
+
+    def words(text: str) -> list[str]:
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+
+    items = [(k, made(rng.choice([0, 3, 5, 13, 20]))) for k in range(40)]
+    docs = [(k, made(rng.randint(0, 60)) + rng.choice(items)[1] + made(rng.randint(0, 60))) for k in range(60)]
+    found = find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    for r in found.collect():
+        own, hit, ids = words(r["text"]), set(), set()
+        for item, text in items:
+            w = words(text)
+            size = min(13, len(w))
+            windows = {tuple(w[i : i + size]) for i in range(len(w) - size + 1)} if w else set()
+            for i in range(len(own) - size + 1):
+                if tuple(own[i : i + size]) in windows:
+                    hit.update(range(i, i + size))
+                    ids.add(str(item))
+        assert (r["n_words"], r["n_hit"], r["item_ids"]) == (len(own), len(hit), sorted(ids))
+        assert r["contaminated"] == (len(hit) > 0 and 20 * len(hit) >= len(own))
+
+
 def test_fingerprints_follow_edits(spark):
     text = sentence(5, 400)
     changed = text[:500] + "xyz" + text[504:]

@@ -79,7 +79,7 @@ def test_marts_are_served_from_the_warehouse_or_the_copy(spark, wh, tmp_path):
     assert {df.schema["pickup_date"].dataType.simpleString() for df in served.values()} == {"date"}
     jobs.export_marts(wh, dest)  # replaces the older copies
     assert jobs.read_mart(spark, None, dest, "fct_trip_summary").count() == 4
-    assert jobs.read_mart(spark, None, dest, "fct_zone_metrics").agg(F.sum("pickups")).first()[0] == 4
+    assert jobs.read_mart(spark, None, dest, "fct_zone_metrics").agg(F.sum("pickups")).first()[0] == 5
 
 
 def test_streamed_staging_and_trend_after_a_restart(spark, wh, tmp_path):

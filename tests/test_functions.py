@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import re
 
 from pyspark.sql import functions as F
 
@@ -140,3 +141,10 @@ def test_double_text_is_plain_at_every_size(spark):
 def test_exact_sum_keeps_all_decimals_and_skips_nan(spark):
     df = spark.createDataFrame([(1.234,), (0.001,), (float("nan"),), (float("inf"),), (None,)], "v double")
     assert df.agg(money.exact_sum(F.col("v"))).first()[0] == 1.235
+
+
+def test_keying_code_is_small_enough_to_be_compiled(spark):
+    trips = staging.project_trips(staging.clean_trips(raw_frame(spark, [raw_row()])))
+    code = trips._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen"))
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000  # Java interprets longer methods

@@ -109,3 +109,11 @@ def test_enrich_without_broadcast_gives_same_rows(spark):
     b = marts.enrich_pickup_zones(staged, _zones(spark), small_zones=False).toPandas()
     key = ["trip_id"]
     pd.testing.assert_frame_equal(a.sort_values(key).reset_index(drop=True), b.sort_values(key).reset_index(drop=True))
+
+
+def test_trips_are_dealt_out_before_they_are_sorted(spark):
+    """Rows of one large row group would otherwise be sorted by the one task that reads them."""
+    staged = staging.stage_trips(raw_frame(spark, [raw_row(), raw_row(), raw_row(source_file=FEB)]).coalesce(1))
+    plan = staged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Window") < plan.index("RebalancePartitions")  # the plan lists the last step first
+    assert staged.count() == 2

@@ -140,3 +140,15 @@ def test_stale_dates_are_repaired_once(spark, wh):
     assert found == [(D(2025, 1, 5), 1, 2), (D(2025, 2, 3), 0, 1)]
     assert _rows(wh.read("trip_summary")) == _rows(marts.trip_summary(staged, zones))
     assert jobs.repair_stale_dates(wh, zones).count() == 0
+
+
+def test_raw_rows_of_one_task_are_written_by_several(spark, wh, tmp_path):
+    days = [ts("2025-01-01 08:00:00") + dt.timedelta(days=i) for i in range(28)]
+    rows = raw_frame(spark, [raw_row(tpep_pickup_datetime=d, tpep_dropoff_datetime=d + dt.timedelta(minutes=5)) for d in days])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        wh.replace_partitions("raw_trips", rows.coalesce(1))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list(Path(wh.path("raw_trips")).glob("*/part-*.parquet"))) > 1
+    assert _rows(wh.read("raw_trips").select("tpep_pickup_datetime")) == [(d,) for d in days]

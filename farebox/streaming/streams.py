@@ -97,7 +97,8 @@ def stream_stage(spark: SparkSession, wh: Warehouse, checkpoint: str) -> None:
     projected = project_trips(clean_trips(raw))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # dealt out as in ``staging.stage_trips``: no task sorts all rows of the files that it read
+        batch = batch.hint("rebalance", "pickup_at", "fare_amount").persist()
         try:
             deduped = dedup_trips(batch)
             files = sorted(r.source_file for r in batch.select("source_file").distinct().collect())

@@ -8,6 +8,7 @@ import pytest
 from trip_rows import raw_frame, raw_row, ts, zones_frame
 
 from farebox.operators import marts, staging
+from farebox.plans import warehouse_jobs as jobs
 from farebox.sources.warehouse import Warehouse
 from farebox.streaming import streams
 
@@ -69,3 +70,12 @@ def test_streamed_marts_rewrite_only_changed_dates(spark, tmp_path, table, monke
     expected = build(staging.stage_trips(raw_frame(spark, first + late)), zones)
     assert sorted(map(tuple, wh.read(table).collect())) == sorted(map(tuple, expected.collect()))
     assert sorted(Path(wh.path(table), "pickup_date=2025-01-05").glob("*.parquet")) == fifth
+
+
+def test_a_streamed_batch_is_dealt_out_before_it_is_sorted(spark, tmp_path, monkeypatch):
+    wh, parts, dedup = Warehouse(spark, str(tmp_path / "wh")), [], streams.dedup_trips
+    jobs.load_raw_rows(wh, raw_frame(spark, [raw_row(), raw_row(), raw_row(fare_amount=1.0, total_amount=5.0)]).coalesce(1), ["yellow_tripdata_2025-01.parquet"])
+    monkeypatch.setattr(streams, "dedup_trips", lambda batch: parts.append(batch._jdf.queryExecution().optimizedPlan().toString()) or dedup(batch))
+    streams.stream_stage(spark, wh, str(tmp_path / "checkpoint"))
+    assert len(parts) == 1 and "REBALANCE" in parts[0]
+    assert wh.read("staged_trips").count() == 2

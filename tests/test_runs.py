@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from threading import Barrier, Event
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +69,33 @@ def test_monthly_loads_leave_out_late_trips_until_a_full_refresh(spark, wh):
     assert sizes == {"raw_trips": 7, "loaded_files": 3, "zones": 2, "staged_trips": 5}
 
 
+def test_next_file_is_loaded_during_the_summary_refresh(spark, wh, monkeypatch):
+    load, refresh, begun, met = jobs.load_raw_rows, jobs.refresh_summary, Event(), []
+
+    def loading(wh, rows, names):
+        if names == [FEB]:
+            begun.set()
+        load(wh, rows, names)
+
+    def refreshing(wh, **options):
+        met.append(begun.wait(30))
+        refresh(wh, **options)
+
+    monkeypatch.setattr(jobs, "load_raw_rows", loading)
+    monkeypatch.setattr(jobs, "refresh_summary", refreshing)
+    jobs.replay_monthly(wh, raw_frame(spark, TRIPS), zones(spark))
+    assert met == [True, True, True]
+    assert trips_by_date(wh.read("trip_summary")) == {"2025-01-10": 1, "2025-01-31": 1, "2025-01-28": 1, "2025-02-20": 1}
+
+
+def test_both_marts_are_refreshed_at_once(spark, wh, monkeypatch):
+    both = Barrier(2, timeout=30)
+    for name in ("refresh_summary", "refresh_zone_metrics"):
+        monkeypatch.setattr(jobs, name, lambda *args, step=getattr(jobs, name), **options: (both.wait(), step(*args, **options)))
+    jobs.run_transformations(wh, raw_frame(spark, TRIPS), zones(spark))
+    assert wh.read("trip_summary").agg(F.sum("trips")).first()[0] == wh.read("zone_metrics").agg(F.sum("pickups")).first()[0] == 5
+
+
 def test_marts_are_served_from_the_warehouse_or_the_copy(spark, wh, tmp_path):
     jobs.load_zones(wh, zones(spark))
     jobs.run_transformations(wh, raw_frame(spark, TRIPS[:3]))

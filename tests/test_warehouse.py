@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from farebox import schemas
 from farebox.operators import marts, staging
 from farebox.plans import warehouse_jobs as jobs
+from farebox.session import shared_root
 from farebox.sources.warehouse import Warehouse
 
 from trip_rows import raw_frame, raw_row, ts, zones_frame
@@ -58,6 +59,17 @@ def test_replacing_keys_empties_those_without_rows(spark, wh):
     assert wh.read("trip_summary").schema.names == schemas.SUMMARY_COLUMNS
 
 
+def test_replacing_keys_stores_no_second_copy_of_the_rows(spark, wh):
+    before = [_summary_row(D(2025, 1, 30), trips=2), _summary_row(D(2025, 1, 31)), _summary_row(D(2025, 3, 5))]
+    wh.write_whole("trip_summary", spark.createDataFrame(before, schemas.SUMMARY))
+    copies = Path(shared_root(spark).removeprefix("file:"))
+    held = set(copies.rglob("rdd-*"))
+    # the rows come from the table whose partitions they replace
+    wh.replace_keys("trip_summary", wh.read("trip_summary").where("trips = 2").withColumn("trips", F.lit(7)), [D(2025, 1, 30), D(2025, 1, 31)])
+    assert _rows(wh.read("trip_summary")) == [_summary_row(D(2025, 1, 30), trips=7), before[2]]
+    assert set(copies.rglob("rdd-*")) <= held
+
+
 def _trip(day: str, hour: int, source_file: str, **kw):
     start = ts(f"{day} {hour:02d}:00:00")
     return raw_row(tpep_pickup_datetime=start, tpep_dropoff_datetime=start + dt.timedelta(minutes=12),

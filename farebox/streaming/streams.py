@@ -30,7 +30,7 @@ from farebox.operators import marts
 from farebox.operators.staging import clean_trips, dedup_trips, project_trips
 from farebox.session import broadcast_if_small
 from farebox.sources import landing
-from farebox.sources.warehouse import Warehouse
+from farebox.sources.warehouse import Warehouse, deal_by_date
 
 # Keep every taken file in the source log: monthly files can be weeks apart.
 MAX_FILE_AGE = "36500d"
@@ -48,7 +48,11 @@ def _run(writer, checkpoint: str) -> None:
 def stream_landing_files(
     spark: SparkSession, landing_dir: str, raw_dir: str, checkpoint: str, pattern: str = landing.TRIP_FILE_GLOB
 ) -> None:
-    """Takes new landing files matching ``pattern`` into a raw table partitioned by file."""
+    """Takes new landing files matching ``pattern`` into a raw table partitioned by file.
+
+    Rows are dealt out before the write sorts them by file, as in the warehouse's tables: a task that reads
+    a large file, or many, would have to sort all their rows.
+    """
     source = (
         spark.readStream.schema(schemas.LANDING)
         .option("maxFileAge", MAX_FILE_AGE)
@@ -56,7 +60,8 @@ def stream_landing_files(
         .parquet(f"{landing_dir.rstrip('/')}/{pattern}")
     )
     tagged = source.select(*schemas.LANDING_COLUMNS, F.col("_metadata.file_name").alias("source_file"))
-    _run(tagged.writeStream.format("parquet").partitionBy("source_file").option("path", raw_dir), checkpoint)
+    dealt = deal_by_date(tagged, "source_file", "tpep_pickup_datetime")
+    _run(dealt.writeStream.format("parquet").partitionBy("source_file").option("path", raw_dir), checkpoint)
 
 
 def stream_file_ledger(spark: SparkSession, landing_dir: str, ledger_dir: str, checkpoint: str, pattern: str = landing.TRIP_FILE_GLOB) -> None:

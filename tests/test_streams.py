@@ -79,3 +79,17 @@ def test_a_streamed_batch_is_dealt_out_before_it_is_sorted(spark, tmp_path, monk
     streams.stream_stage(spark, wh, str(tmp_path / "checkpoint"))
     assert len(parts) == 1 and "REBALANCE" in parts[0]
     assert wh.read("staged_trips").count() == 2
+
+
+def test_rows_of_a_landing_file_are_dealt_out_before_they_are_written(spark, tmp_path):
+    name, landing, raw = "yellow_tripdata_2025-01.parquet", tmp_path / "landing", tmp_path / "raw"
+    landing.mkdir()
+    times = [ts(f"2025-01-{day:02d} 08:00:00") for day in range(1, 29)]
+    raw_frame(spark, [raw_row(tpep_pickup_datetime=time) for time in times]).drop("source_file").toPandas().to_parquet(landing / name, coerce_timestamps="us")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        streams.stream_landing_files(spark, str(landing), str(raw), str(tmp_path / "checkpoint"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list((raw / f"source_file={name}").glob("*.parquet"))) > 1
+    assert sorted(r.tpep_pickup_datetime for r in spark.read.parquet(str(raw)).collect()) == times

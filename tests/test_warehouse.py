@@ -62,7 +62,8 @@ def test_replacing_keys_empties_those_without_rows(spark, wh):
 def test_replacing_keys_stores_no_second_copy_of_the_rows(spark, wh):
     before = [_summary_row(D(2025, 1, 30), trips=2), _summary_row(D(2025, 1, 31)), _summary_row(D(2025, 3, 5))]
     wh.write_whole("trip_summary", spark.createDataFrame(before, schemas.SUMMARY))
-    copies = Path(shared_root(spark).removeprefix("file:"))
+    shared_root(spark)  # sets the session's own folder for copies
+    copies = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
     held = set(copies.rglob("rdd-*"))
     # the rows come from the table whose partitions they replace
     wh.replace_keys("trip_summary", wh.read("trip_summary").where("trips = 2").withColumn("trips", F.lit(7)), [D(2025, 1, 30), D(2025, 1, 31)])

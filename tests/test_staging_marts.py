@@ -6,6 +6,7 @@ import datetime as dt
 
 import pandas as pd
 
+from farebox import session
 from farebox.operators import marts, staging
 
 from trip_rows import raw_frame, raw_row, ts, zones_frame
@@ -117,3 +118,14 @@ def test_trips_are_dealt_out_before_they_are_sorted(spark):
     plan = staged._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Window") < plan.index("RebalancePartitions")  # the plan lists the last step first
     assert staged.count() == 2
+
+
+def test_large_tables_are_deduplicated_by_more_tasks(spark, monkeypatch):
+    """A fixed number of shuffle partitions would give each task ever more trips."""
+    raw = raw_frame(spark, [raw_row(PULocationID=k % 15) for k in range(30)])
+    small = staging.stage_trips(raw)
+    monkeypatch.setattr(session, "KEYED_ROWS_PER_TASK", 2)
+    large = staging.stage_trips(raw)
+    assert (small.rdd.getNumPartitions(), large.rdd.getNumPartitions()) == (1, 15)
+    assert sorted(large.collect()) == sorted(small.collect())
+    assert large.count() == 15

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
-from farebox import schemas
+from farebox import schemas, session
 from farebox.operators import audits, quality, sketches, staging
 
 from trip_rows import raw_frame, raw_row, ts, zones_frame
@@ -61,6 +62,16 @@ def test_quality_report_counts_failures_of_all_ten_checks(spark):
     assert len(passed) == 5 and len(set(passed)) == 1
 
 
+def test_trip_ids_of_large_tables_are_checked_by_more_tasks(spark, monkeypatch):
+    """A fixed number of shuffle partitions would give each task ever more ids."""
+    staged = staging.stage_trips(raw_frame(spark, [trip("2025-01-05", JAN, PULocationID=k) for k in range(10)])).localCheckpoint()
+    summary, zone_metrics = (spark.createDataFrame([], s) for s in (schemas.SUMMARY, schemas.ZONE_METRICS))
+    monkeypatch.setattr(session, "KEYED_ROWS_PER_TASK", 1)
+    report = quality.quality_report(staged.union(staged.where("pickup_zone_id < 3")), summary, zone_metrics, zones_frame(spark, [(1, "a", "b")]))
+    assert re.search(r"RepartitionByExpression \[trip_id#\d+\], 13\b", report._jdf.queryExecution().optimizedPlan().toString())
+    assert [(r.column_name, r.failures) for r in report.where("not passed").collect()] == [("trip_id", 3)]
+
+
 def test_ledger_and_marts_are_compared_with_what_is_held(spark):
     ledger = spark.createDataFrame([(JAN, 7, None), (FEB, 9, None), (MAR, 0, None), ("gone.parquet", 2, None)], schemas.LEDGER)
     extra = raw_frame(spark, [trip("2025-04-01", "unrecorded.parquet")])
